@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from reelkit.functions.text import null_if_like
 
-# File name -> (column renames from the file header to the library's names).
+# Header names of MovieLens files and the library's column names.
 MOVIELENS_RENAMES = {"movieId": "movie_id", "userId": "user_id", "timestamp": "ts"}
 
 
@@ -89,5 +89,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
