@@ -76,3 +76,51 @@ def total_interactions(ratings: DataFrame, tags: DataFrame) -> DataFrame:
             F.count_if(F.col("source") == "tag").alias("tags"),
         )
     )
+
+
+def movie_profile(ratings: DataFrame, tag_events: DataFrame) -> DataFrame:
+    """Rating summary and activity profile per movie id from one pass over the events.
+
+    ``movie_id, rating_sum, ratings, mean_rating, active_days, max_day_interacts,
+    mean_day_interacts, var_day_interacts, total_interacts``.  ``ratings`` counts
+    usable scores (movie id present, score neither null nor NaN); activity counts
+    events with a time.  A rating without a time still counts towards the mean.
+
+    Both come from one aggregate keyed by ``(movie_id, day)`` (day null for events
+    without a time), so the largest table is scanned once for labels and activity.
+    Pass the pruned tag events when only kept tags should count as activity.
+    """
+    usable = F.col("rating").isNotNull() & ~F.isnan("rating")
+    r = ratings.where(F.col("movie_id").isNotNull()).select(
+        "movie_id", epoch_day("ts").alias("day_number"), F.when(usable, F.col("rating")).alias("score")
+    )
+    t = tag_events.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "movie_id", epoch_day("ts").alias("day_number"), F.lit(None).cast("double").alias("score")
+    )
+    daily = r.unionByName(t).groupBy("movie_id", "day_number").agg(
+        F.count("day_number").alias("events"),
+        F.sum("score").alias("rating_sum"),
+        F.count("score").alias("ratings"),
+    )
+    active = F.col("day_number").isNotNull()
+    events = F.when(active, F.col("events"))
+    per_movie = daily.groupBy("movie_id").agg(
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("ratings").cast("bigint").alias("ratings"),
+        F.count(events).alias("active_days"),
+        F.max(events).cast("bigint").alias("max_day_interacts"),
+        F.avg(events).alias("mean_day_interacts"),
+        F.var_samp(events).alias("__var"),
+        F.coalesce(F.sum(events), F.lit(0)).cast("bigint").alias("total_interacts"),
+    )
+    return per_movie.select(
+        "movie_id",
+        "rating_sum",
+        "ratings",
+        F.when(F.col("ratings") > 0, F.col("rating_sum") / F.col("ratings")).alias("mean_rating"),
+        "active_days",
+        "max_day_interacts",
+        "mean_day_interacts",
+        F.when(F.col("active_days") > 0, F.coalesce(F.col("__var"), F.lit(0.0))).alias("var_day_interacts"),
+        "total_interacts",
+    )

@@ -25,6 +25,7 @@ from reelkit.functions.text import normalize_category
 from reelkit.operators import activity as act
 from reelkit.operators import binning, genres, labels
 from reelkit.operators import tags as tg
+from reelkit.session import ensure_checkpoint_dir
 
 CLIP_BOUND = 1e11
 TERM_PREFIX = "term_"
@@ -53,9 +54,9 @@ def _entries(df: DataFrame, name: Column, value: Column) -> DataFrame:
     return df.select("movie_id", name.alias("name"), value.cast("double").alias("value"))
 
 
-def genre_entries(labelled: DataFrame) -> DataFrame:
-    """``movie_id, name, value`` genre token counts of the labelled movies."""
-    counts = genres.genre_counts(labelled)
+def genre_entries(movies: DataFrame) -> DataFrame:
+    """``movie_id, name, value`` genre token counts of the given movies."""
+    counts = genres.genre_counts(movies)
     return _entries(counts, F.concat(F.lit(genres.GENRE_PREFIX), F.col("token")), F.col("n"))
 
 
@@ -74,12 +75,12 @@ def tag_blocks(tags: DataFrame, options: FeatureOptions) -> tuple[DataFrame, Dat
     return kept, counts, entries
 
 
-def activity_block(ratings: DataFrame, tag_events: DataFrame, options: FeatureOptions) -> DataFrame:
+def activity_block(profile: DataFrame, options: FeatureOptions) -> DataFrame:
     """Activity per movie with events; binned edges are fitted over all such movies."""
-    profile = act.activity_profile(ratings, tag_events)
+    active = profile.where(F.col("total_interacts") > 0)
     if not options.bin_activity:
-        return profile.select("movie_id", *RAW_ACTIVITY)
-    binned = binning.quantile_bins(profile, "total_interacts", "total_bin", options.quantile_bins)
+        return active.select("movie_id", *RAW_ACTIVITY)
+    binned = binning.quantile_bins(active, "total_interacts", "total_bin", options.quantile_bins)
     binned = binning.uniform_bins(binned, {"max_day_interacts": "max_bin"}, options.uniform_bins)
     return binned.select("movie_id", *BINNED_ACTIVITY)
 
@@ -87,15 +88,24 @@ def activity_block(ratings: DataFrame, tag_events: DataFrame, options: FeatureOp
 def feature_table(
     movies: DataFrame, ratings: DataFrame, tags: DataFrame, options: FeatureOptions = FeatureOptions()
 ) -> DataFrame:
-    """Build the feature table (see the module docstring for its columns)."""
-    labelled = labels.labelled_movies(movies, ratings).drop("threshold")
-    entries = genre_entries(labelled)
+    """Build the feature table (see the module docstring for its columns).
+
+    The per-movie profile (mean rating and activity from one pass over the events)
+    is checkpointed to the shared checkpoint folder: the label threshold, the bin
+    edges and the joins then read that small table instead of scanning the events
+    again, and a lost executor cannot force the scan to be redone.
+    """
+    cat = labels.catalogue(movies)
+    entries = genre_entries(cat)
     tag_events = tags
     tag_count = None
     if options.with_tags:
         tag_events, tag_count, tag_entries = tag_blocks(tags, options)
         entries = entries.unionByName(tag_entries)
-    activity = activity_block(ratings, tag_events, options)
+    ensure_checkpoint_dir(movies.sparkSession)
+    profile = act.movie_profile(ratings, tag_events).checkpoint(eager=True)
+    labelled = labels.label_movies(cat, profile).drop("threshold")
+    activity = activity_block(profile, options)
     feature_map = entries.groupBy("movie_id").agg(
         F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("features")
     )
@@ -112,14 +122,17 @@ def feature_table(
         "genres",
         "mean_rating",
         "label",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("int" if c in BINNED_ACTIVITY else ("double" if c.startswith(("mean_", "var_")) else "bigint")).alias(c)
-            for c in numeric
-        ],
+        *[F.coalesce(F.col(c), F.lit(0)).cast(_numeric_type(c)).alias(c) for c in numeric],
         F.coalesce(F.col("features"), empty).alias("features"),
     )
 
 
+def _numeric_type(column: str) -> str:
+    if column in BINNED_ACTIVITY:
+        return "int"
+    return "double" if column.startswith(("mean_", "var_")) else "bigint"
+
+
 def numeric_feature_columns(ft: DataFrame) -> list[str]:
     """Scalar feature columns of a feature table, in model order."""
     order = ["tag_count", *RAW_ACTIVITY, *BINNED_ACTIVITY]

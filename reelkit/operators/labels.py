@@ -40,8 +40,12 @@ def global_mean_of_means(means: DataFrame) -> DataFrame:
 
 
 def catalogue(movies: DataFrame) -> DataFrame:
-    """One row per movie id; catalogue rows with the same id are identical copies."""
-    return movies.where(F.col("movie_id").isNotNull()).dropDuplicates(["movie_id"])
+    """One row per movie id; catalogue rows with the same id are identical copies.
+
+    A plain ``distinct`` (hash aggregate on all columns) removes the copies without
+    the sort that keeping the first row per id would need.
+    """
+    return movies.where(F.col("movie_id").isNotNull()).distinct()
 
 
 def above_threshold(value: str = "mean_rating", threshold: str = "threshold"):
@@ -69,3 +73,18 @@ def labelled_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
             "threshold",
         )
     )
+
+
+def label_movies(catalogue_rows: DataFrame, means: DataFrame) -> DataFrame:
+    """Label catalogue movies from per-movie ``mean_rating`` values (null mean = unrated).
+
+    The threshold is the mean of every non-null ``mean_rating`` in ``means``,
+    catalogued or not, evaluated once as a scalar subquery.
+    """
+    rated = means.where(F.col("mean_rating").isNotNull())
+    threshold = rated.agg(F.avg("mean_rating")).scalar()
+    return (
+        catalogue_rows.join(rated.select("movie_id", "mean_rating"), "movie_id")
+        .withColumn("threshold", threshold)
+        .select("movie_id", "title", "genres", "mean_rating", above_threshold().alias("label"), "threshold")
+    )
