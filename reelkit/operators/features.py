@@ -162,13 +162,20 @@ def feature_names(ft: DataFrame) -> list[str]:
 
 
 def feature_values(ft: DataFrame, names: list[str]) -> Column:
-    """Dense array of the named features, missing as 0, clamped to ±1e11."""
+    """Dense array of the named features: missing and NaN as 0, then clamped to ±1e11.
+
+    Filling comes first: Spark orders NaN above every number, so clamping a NaN
+    would give the upper bound.
+    """
     scalar = set(numeric_feature_columns(ft))
-    values = [
-        F.coalesce(F.col(n).cast("double"), F.lit(0.0)) if n in scalar else F.coalesce(F.col("features")[n], F.lit(0.0))
-        for n in names
-    ]
-    return F.transform(F.array(*values), lambda v: F.least(F.greatest(v, F.lit(-CLIP_BOUND)), F.lit(CLIP_BOUND)))
+    raw = [F.col(n).cast("double") if n in scalar else F.col("features")[n] for n in names]
+    return F.transform(F.array(*raw), clip_value)
+
+
+def clip_value(v: Column) -> Column:
+    """Missing or NaN as 0, then clamped to ±1e11."""
+    filled = F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0))
+    return F.least(F.greatest(filled, F.lit(-CLIP_BOUND)), F.lit(CLIP_BOUND))
 
 
 def assemble(ft: DataFrame, names: list[str], output: str = "vector") -> DataFrame:
