@@ -167,3 +167,18 @@ def run_log_gaps(log: DataFrame) -> DataFrame:
     return wanted.join(logged, ["experiment_id", "missing_run"], "left_anti").select(
         "experiment_id", F.col("missing_run").cast("int"), F.col("requested_runs").cast("int")
     )
+
+
+def fold_score_spread(log: DataFrame) -> DataFrame:
+    """Per experiment: how far fold accuracies spread, and how optimistic the chosen fold is.
+
+    ``mean_fold_spread`` is the mean over runs of the largest minus the smallest
+    validation accuracy; ``mean_selection_optimism`` the mean of the chosen fold's
+    validation accuracy minus its test accuracy (runs without a test accuracy skipped).
+    """
+    runs = distinct_runs(log)
+    return runs.groupBy("experiment_id").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.avg(F.array_max("validation_acc") - F.array_min("validation_acc")).alias("mean_fold_spread"),
+        F.avg(at_best("validation_acc") - F.col("test_acc")).alias("mean_selection_optimism"),
+    )

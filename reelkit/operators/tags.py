@@ -142,3 +142,23 @@ def hash_vectors(token_n: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
         "bucket",
         (F.col("s").cast("double") / F.sum(F.abs("s")).over(per_movie)).alias("value"),
     )
+
+
+def hash_bucket_collisions(token_n: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Per hash bucket: distinct tokens sharing it, by sign, and their occurrences.
+
+    Buckets holding several tokens merge them into one feature; tokens of opposite
+    sign can cancel.  This shows how much the chosen number of buckets loses.
+    """
+    per_token = token_n.groupBy("token").agg(F.sum("n").alias("n"))
+    h = md5_prefix(F.col("token"))
+    return (
+        per_token.select(hash_bucket(h, buckets).alias("bucket"), hash_sign(h).alias("sign"), "n")
+        .groupBy("bucket")
+        .agg(
+            F.count(F.lit(1)).alias("tokens"),
+            F.count_if(F.col("sign") > 0).alias("positive_tokens"),
+            F.count_if(F.col("sign") < 0).alias("negative_tokens"),
+            F.sum("n").cast("bigint").alias("occurrences"),
+        )
+    )

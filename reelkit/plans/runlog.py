@@ -60,3 +60,8 @@ def suspect_train_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_log_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs an experiment asked for but never logged."""
     return rp.run_log_gaps(_log(spark, data_dir))
+
+
+def fold_score_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment: spread of fold accuracies and optimism of the chosen fold."""
+    return rp.fold_score_spread(_log(spark, data_dir))

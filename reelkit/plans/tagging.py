@@ -101,3 +101,9 @@ def approx_top_tags(spark: SparkSession, data_dir: str, share: float = HEAVY_SHA
     return freq.where(F.col("events") >= F.lit(share) * total).select(
         "tag", F.col("events").cast("bigint").alias("events_estimate")
     )
+
+
+def hash_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many distinct tag tokens share each of the 1024 hash buckets, and with which sign."""
+    token_n = tg.token_counts(tg.movie_tag_pairs(_norm(spark, data_dir)))
+    return tg.hash_bucket_collisions(token_n)
