@@ -78,27 +78,38 @@ def total_interactions(ratings: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
-def movie_profile(ratings: DataFrame, tag_events: DataFrame) -> DataFrame:
+def tag_day_counts(tag_events: DataFrame) -> DataFrame:
+    """``movie_id, day_number, n`` for tag events with a movie id and a time (n = 1 each).
+
+    The fused profile sums ``n``, so pre-aggregated counts can be passed instead.
+    """
+    placed = tag_events.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull())
+    return placed.select("movie_id", epoch_day("ts").alias("day_number"), F.lit(1).cast("bigint").alias("n"))
+
+
+def movie_profile(ratings: DataFrame, tag_days: DataFrame) -> DataFrame:
     """Rating summary and activity profile per movie id from one pass over the events.
 
-    ``movie_id, rating_sum, ratings, mean_rating, active_days, max_day_interacts,
-    mean_day_interacts, var_day_interacts, total_interacts``.  ``ratings`` counts
-    usable scores (movie id present, score neither null nor NaN); activity counts
-    events with a time.  A rating without a time still counts towards the mean.
+    ``tag_days`` holds ``movie_id, day_number, n`` tag event counts (see
+    :func:`tag_day_counts`).  Returns ``movie_id, rating_sum, ratings, mean_rating,
+    active_days, max_day_interacts, mean_day_interacts, var_day_interacts,
+    total_interacts``.  ``ratings`` counts usable scores (movie id present, score
+    neither null nor NaN); activity counts events with a time.  A rating without a
+    time still counts towards the mean.
 
-    Both come from one aggregate keyed by ``(movie_id, day)`` (day null for events
+    Both come from one aggregate keyed by ``(movie_id, day)`` (day null for ratings
     without a time), so the largest table is scanned once for labels and activity.
-    Pass the pruned tag events when only kept tags should count as activity.
     """
     usable = F.col("rating").isNotNull() & ~F.isnan("rating")
     r = ratings.where(F.col("movie_id").isNotNull()).select(
-        "movie_id", epoch_day("ts").alias("day_number"), F.when(usable, F.col("rating")).alias("score")
-    )
-    t = tag_events.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "movie_id", epoch_day("ts").alias("day_number"), F.lit(None).cast("double").alias("score")
+        "movie_id",
+        epoch_day("ts").alias("day_number"),
+        F.lit(1).cast("bigint").alias("n"),
+        F.when(usable, F.col("rating")).alias("score"),
     )
+    t = tag_days.select("movie_id", "day_number", "n", F.lit(None).cast("double").alias("score"))
     daily = r.unionByName(t).groupBy("movie_id", "day_number").agg(
-        F.count("day_number").alias("events"),
+        F.sum(F.when(F.col("day_number").isNotNull(), F.col("n"))).alias("events"),
         F.sum("score").alias("rating_sum"),
         F.count("score").alias("ratings"),
     )

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelkit.functions.text import normalize_category
+from reelkit.functions.time import epoch_day
 from reelkit.operators import activity as act
 from reelkit.operators import binning, genres, labels
 from reelkit.operators import tags as tg
@@ -61,18 +62,35 @@ def genre_entries(movies: DataFrame) -> DataFrame:
 
 
 def tag_blocks(tags: DataFrame, options: FeatureOptions) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Kept tag events, ``tag_count`` per movie and tag feature entries."""
+    """Kept tag events per day, ``tag_count`` per movie and tag feature entries.
+
+    The kept events (tags among the top N) are counted once by ``(movie_id, tag,
+    day)`` and checkpointed; tag counts, token features and activity all read that
+    summary instead of filtering the tag events again.
+    """
     norm = tg.normalized_tag_events(tags)
     top = tg.top_tags(tg.tag_frequency(norm), options.top_tags)
-    kept = tg.keep_top_tag_events(norm, top)
-    counts = tg.movie_tag_count(kept)
-    token_n = tg.token_counts(tg.movie_tag_pairs(kept))
+    kept = tg.keep_top_tag_events(norm, top).where(F.col("movie_id").isNotNull())
+    ensure_checkpoint_dir(tags.sparkSession)
+    summary = (
+        kept.groupBy("movie_id", "tag", epoch_day("ts").alias("day_number"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    counts = summary.groupBy("movie_id").agg(F.sum("n").cast("bigint").alias("tag_count"))
+    pairs = summary.groupBy("movie_id", "tag").agg(F.sum("n").cast("bigint").alias("n"))
+    token_n = tg.token_counts(pairs)
     if options.hash_tags:
         vec = tg.hash_vectors(token_n, options.hash_buckets)
         entries = _entries(vec, F.concat(F.lit(HASH_PREFIX), F.col("bucket").cast("string")), F.col("value"))
     else:
         entries = _entries(token_n, F.concat(F.lit(TERM_PREFIX), F.col("token")), F.col("n"))
-    return kept, counts, entries
+    tag_days = (
+        summary.where(F.col("day_number").isNotNull())
+        .groupBy("movie_id", "day_number")
+        .agg(F.sum("n").cast("bigint").alias("n"))
+    )
+    return tag_days, counts, entries
 
 
 def activity_block(profile: DataFrame, options: FeatureOptions) -> DataFrame:
@@ -97,13 +115,13 @@ def feature_table(
     """
     cat = labels.catalogue(movies)
     entries = genre_entries(cat)
-    tag_events = tags
+    tag_days = act.tag_day_counts(tags)
     tag_count = None
     if options.with_tags:
-        tag_events, tag_count, tag_entries = tag_blocks(tags, options)
+        tag_days, tag_count, tag_entries = tag_blocks(tags, options)
         entries = entries.unionByName(tag_entries)
     ensure_checkpoint_dir(movies.sparkSession)
-    profile = act.movie_profile(ratings, tag_events).checkpoint(eager=True)
+    profile = act.movie_profile(ratings, tag_days).checkpoint(eager=True)
     labelled = labels.label_movies(cat, profile).drop("threshold")
     activity = activity_block(profile, options)
     feature_map = entries.groupBy("movie_id").agg(

@@ -60,7 +60,7 @@ def test_tag_frequency_and_cumulative_share(small):
 
 def test_top_two_tags_give_three_tokens(small):
     _, _, tags = small
-    kept, counts, entries = ft_ops.tag_blocks(tags, FeatureOptions(with_tags=True, top_tags=2))
+    _, counts, entries = ft_ops.tag_blocks(tags, FeatureOptions(with_tags=True, top_tags=2))
     assert {r["movie_id"]: r["tag_count"] for r in counts.collect()} == {1: 2, 2: 1, 4: 1, 5: 1}
     got = {(r["movie_id"], r["name"]): r["value"] for r in entries.collect()}
     assert got == {
@@ -87,15 +87,19 @@ def test_activity_with_all_and_with_kept_tags(small):
     assert full[2] == (3, 2.0, 2.0, 4)
     assert full[4] == (2, 1.333333, 0.333333, 4)
     assert all(full[m] == (1, 1.0, 0.0, 1) for m in (3, 5, 6, 9))
-    kept, _, _ = ft_ops.tag_blocks(tags, FeatureOptions(with_tags=True, top_tags=2))
+    norm = tg.normalized_tag_events(tags)
+    kept = tg.keep_top_tag_events(norm, tg.top_tags(tg.tag_frequency(norm), 2))
     pruned = _profile(ratings, kept)
     assert pruned[2] == (2, 1.5, 0.5, 3)
     assert pruned[4] == (2, 1.5, 0.5, 3)
+    tag_days, _, _ = ft_ops.tag_blocks(tags, FeatureOptions(with_tags=True, top_tags=2))
+    fused = {r["movie_id"]: r for r in act.movie_profile(ratings, tag_days).collect()}
+    assert (fused[2]["max_day_interacts"], fused[2]["total_interacts"]) == (2, 3)
 
 
 def test_fused_profile_agrees_with_the_separate_aggregates(small):
     _, ratings, tags = small
-    fused = {r["movie_id"]: r for r in act.movie_profile(ratings, tags).collect()}
+    fused = {r["movie_id"]: r for r in act.movie_profile(ratings, act.tag_day_counts(tags)).collect()}
     means = {r["movie_id"]: r["mean_rating"] for r in labels.movie_mean_rating(ratings).collect()}
     for movie, mean in means.items():
         assert fused[movie]["mean_rating"] == pytest.approx(mean)
