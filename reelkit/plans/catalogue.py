@@ -100,12 +100,17 @@ def dataset_counts(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataF
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of each input breaking its expectations, one row per (table, check), zeros kept."""
+    """Rows of each input breaking its expectations, one row per (table, check), zeros kept.
+
+    Event checks are first counted per ``movie_id`` (a partial aggregate, so a movie
+    holding a large share of the rows costs one counter per task), and only those
+    per-movie counts are joined to the catalogue ids to find uncatalogued movies.
+    Repeated rows are rows minus distinct rows, nulls comparing equal.
+    """
     movies, ratings, tags = tables.load_dataset(spark, data_dir)
     known = movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct().withColumn("__known", F.lit(True))
 
     def repeated(df: DataFrame):
-        """Rows minus distinct rows (nulls compare equal), as a scalar subquery."""
         return (
             df.groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("__c"))
@@ -114,22 +119,28 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .alias("repeated_row")
         )
 
-    def events_checks(df: DataFrame, text_check) -> DataFrame:
-        flagged = df.join(known, "movie_id", "left")
-        return flagged.agg(
-            F.count_if(F.col("movie_id").isNull()).alias("null_movie_id"),
+    def events_checks(df: DataFrame, checks: dict) -> DataFrame:
+        per_movie = df.groupBy("movie_id").agg(
+            F.count(F.lit(1)).alias("__rows"),
             F.count_if(F.col("ts").isNull()).alias("null_ts"),
-            *text_check,
-            F.count_if(F.col("movie_id").isNotNull() & F.col("__known").isNull()).alias("uncatalogued_movie"),
+            *[F.count_if(cond).alias(name) for name, cond in checks.items()],
+        )
+        flagged = per_movie.join(known, "movie_id", "left")
+        return flagged.agg(
+            F.coalesce(F.sum(F.when(F.col("movie_id").isNull(), F.col("__rows"))), F.lit(0)).alias("null_movie_id"),
+            F.sum("null_ts").alias("null_ts"),
+            *[F.sum(name).alias(name) for name in checks],
+            F.coalesce(
+                F.sum(F.when(F.col("movie_id").isNotNull() & F.col("__known").isNull(), F.col("__rows"))), F.lit(0)
+            ).alias("uncatalogued_movie"),
         )
 
-    rating_checks = [
-        F.count_if(F.col("rating").isNull() | F.isnan("rating")).alias("missing_rating"),
-        F.count_if(
-            F.col("rating").isNotNull() & ~F.isnan("rating") & ((F.col("rating") < 0.5) | (F.col("rating") > 5.0))
-        ).alias("rating_out_of_range"),
-    ]
-    tag_checks = [F.count_if(is_null_like(F.col("tag"))).alias("null_tag")]
+    usable = F.col("rating").isNotNull() & ~F.isnan("rating")
+    rating_checks = {
+        "missing_rating": ~usable,
+        "rating_out_of_range": usable & ((F.col("rating") < 0.5) | (F.col("rating") > 5.0)),
+    }
+    tag_checks = {"null_tag": is_null_like(F.col("tag"))}
     m = movies.agg(
         (F.count(F.lit(1)) - F.count_distinct("movie_id")).alias("repeated_movie_id"),
         F.count_if(F.col("title").isNull()).alias("null_title"),
