@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from reelkit.functions.text import null_if_like
 
-# Header names of MovieLens files and the library's column names.
-MOVIELENS_RENAMES = {"movieId": "movie_id", "userId": "user_id", "timestamp": "ts"}
-
-
 def _reader(spark: SparkSession, multi_line: bool):
     return (
         spark.read.option("header", True)
