@@ -46,3 +46,10 @@ def test_row_numbers_over_the_data_are_partitioned(spark, sf0001):
     for line in windows:
         partition_spec = re.search(r"\], \[(.*?)\], \[", line)
         assert partition_spec and partition_spec.group(1).strip(), line
+
+
+def test_feature_table_reads_the_events_once(spark, sf0001):
+    """The events are aggregated in the checkpointed profile; the table's own plan reads none."""
+    plan = executed(features.build_feature_table(spark, sf0001, features.FeatureOptions()))
+    assert "ratings.parquet" not in plan
+    assert "tags.parquet" not in plan

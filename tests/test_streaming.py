@@ -83,3 +83,14 @@ def test_merge_is_safe_to_retry(spark, small, tmp_path):
         ).collect()
     }
     assert got == want
+
+
+def test_watermarked_daily_counts_match_when_nothing_is_too_late(spark, small, tmp_path):
+    _, ratings, tags = small
+    rs, ts, out, ckpt = (str(tmp_path / n) for n in ("r", "t", "out", "ckpt"))
+    _arrive(ratings, rs, 2)
+    _arrive(tags, ts, 2)
+    jobs.update_daily_interactions(spark, rs, ts, out, ckpt, late_days=400, files_per_trigger=1)
+    got = spark_rows(jobs.daily_interactions(spark, out))
+    want = spark_rows(act.daily_interactions(act.interaction_log(ratings, tags)))
+    assert_same(got, want)
