@@ -44,12 +44,14 @@ def read_csv(
     schema: T.StructType | str | None = None,
     drop: Iterable[str] = (),
     infer_types: bool = True,
+    sampling_ratio: float = 1.0,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
     With ``schema`` the types are fixed; otherwise they are inferred from the values
-    when ``infer_types`` is set (inferred 32-bit integers are widened to 64 bits).
+    when ``infer_types`` is set (inferred 32-bit integers are widened to 64 bits);
+    ``sampling_ratio`` below 1 infers from a sample instead of a full extra pass.
     Columns in ``drop`` are removed before anything else, so the scan never reads
     them.  ``multi_line`` is off by default because it stops files being split.
     """
@@ -57,7 +59,7 @@ def read_csv(
     if schema is not None:
         df = reader.schema(schema).csv(path)
     else:
-        df = reader.option("inferSchema", infer_types).csv(path)
+        df = reader.option("inferSchema", infer_types).option("samplingRatio", sampling_ratio).csv(path)
         df = df.select(
             *[
                 F.col(f.name).cast("bigint").alias(f.name)
