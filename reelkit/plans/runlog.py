@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelkit.operators import reports as rp
+from reelkit.session import work_dir
 from reelkit.sources import tables
 
 
@@ -37,9 +38,23 @@ def accuracy_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.accuracy_by_stage(_log(spark, data_dir))
 
 
-def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per experiment: runs and mean test, chosen-fold validation and train metrics."""
-    return rp.experiment_report(_log(spark, data_dir))
+def write_reports(log: DataFrame, folder: str) -> None:
+    """Write the per-run report, mean test accuracy, box statistics and stage accuracies."""
+    rp.run_report(log).write.mode("overwrite").parquet(f"{folder}/run_report")
+    rp.mean_test_accuracy(log).write.mode("overwrite").parquet(f"{folder}/mean_test_accuracy")
+    rp.metric_box_stats(log).write.mode("overwrite").parquet(f"{folder}/metric_box_stats")
+    rp.accuracy_by_stage(log).write.mode("overwrite").parquet(f"{folder}/accuracy_by_stage")
+
+
+def experiment_report(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
+    """Per experiment: runs and mean test, chosen-fold validation and train metrics.
+
+    Also writes the per-run report, box statistics and stage accuracies of the same
+    log below ``report_folder`` (default: a new work folder).
+    """
+    log = _log(spark, data_dir)
+    write_reports(log, report_folder or work_dir(spark, "experiment_report"))
+    return rp.experiment_report(log)
 
 
 def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelkit.operators import trees
 from reelkit.plans import modelling as md
+from reelkit.plans import runlog
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +97,25 @@ def test_repeated_experiment_laws(spark, sf0001):
     assert len({r["count"] for r in test_sizes}) == 1
     replay = md.append_runs(spark, md.records_frame(spark, [], 0, {}), result.log_path, schema=md.RUN_LOG_SCHEMA)
     assert replay == 0
+    assert spark.read.parquet(f"{result.folder}/report/run_report").count() == 3
+
+
+def test_rerun_into_used_folder_starts_a_new_log(spark, sf0001):
+    first = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1))
+    again = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1), output_folder=first.folder)
+    assert [(r["run"]) for r in again.records.collect()] == [0]
+    ids = md.read_run_log(spark, first.log_path).select("experiment_id", "run").collect()
+    assert sorted((r["experiment_id"], r["run"]) for r in ids) == [(0, 0), (1, 0)]
+    report = spark.read.parquet(f"{first.folder}/report/run_report").collect()
+    assert [r["experiment_id"] for r in report] == [1]
+
+
+def test_experiment_report_writes_its_tables(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "report")
+    summary = runlog.experiment_report(spark, sf0001, report_folder=folder)
+    runs = spark.read.parquet(f"{folder}/run_report")
+    assert summary.agg(F.sum("runs")).first()[0] == runs.count()
+    stages = spark.read.parquet(f"{folder}/accuracy_by_stage")
+    assert stages.count() == 3 * runs.count()
+    boxes = spark.read.parquet(f"{folder}/metric_box_stats")
+    assert 0 < boxes.select("experiment_id").distinct().count() <= summary.count()
