@@ -67,7 +67,7 @@ def tag_blocks(tags: DataFrame, options: FeatureOptions) -> tuple[DataFrame, Dat
     """
     norm = tg.normalized_tag_events(tags)
     top = tg.top_tags(tg.tag_frequency(norm), options.top_tags)
-    kept = tg.keep_top_tag_events(norm, top).where(F.col("movie_id").isNotNull())
+    kept = tg.keep_top_tag_events(norm, top, options.top_tags).where(F.col("movie_id").isNotNull())
     ensure_checkpoint_dir(tags.sparkSession)
     summary = (
         kept.groupBy("movie_id", "tag", epoch_day("ts").alias("day_number"))

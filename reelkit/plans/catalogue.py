@@ -85,7 +85,7 @@ def dataset_counts(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataF
     movies, ratings, tags = tables.load_dataset(spark, data_dir)
     norm = tg.normalized_tag_events(tags)
     top = tg.top_tags(tg.tag_frequency(norm), top_n)
-    kept = tg.keep_top_tag_events(norm, top).where(F.col("movie_id").isNotNull())
+    kept = tg.keep_top_tag_events(norm, top, top_n).where(F.col("movie_id").isNotNull())
     labelled = lb.catalogue(movies).join(lb.usable_ratings(ratings).select("movie_id").distinct(), "movie_id", "left_semi")
     rows = F.count(F.lit(1))
     return spark.range(1).select(

@@ -40,7 +40,7 @@ def tag_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_tag_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag row whose normalised tag is in the top ten, with the normalised tag."""
     norm = _norm(spark, data_dir)
-    return tg.keep_top_tag_events(norm, _top(norm)).select("user_id", "movie_id", "tag", "ts")
+    return tg.keep_top_tag_events(norm, _top(norm), TOP_N).select("user_id", "movie_id", "tag", "ts")
 
 
 def normalized_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def normalized_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
     norm = _norm(spark, data_dir)
-    return tg.keep_top_tag_events(norm, _top(norm))
+    return tg.keep_top_tag_events(norm, _top(norm), TOP_N)
 
 
 def movie_tag_count(spark: SparkSession, data_dir: str) -> DataFrame:

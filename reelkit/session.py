@@ -14,11 +14,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, models and stream checkpoints below it, so they
-    survive the loss of an executor.  When the setting is missing on a local master
-    a fresh temporary folder is created and registered; on a cluster a missing
-    setting is an error, because a machine-local folder is not shared.
+    survive the loss of an executor.  Without the setting, the folder given to
+    ``SparkContext.setCheckpointDir`` is used.  When neither is set on a local
+    master a fresh temporary folder becomes the context's checkpoint folder; on a
+    cluster that is an error, because a machine-local folder is not shared.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -26,10 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{_CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="reelkit-checkpoints-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelkit-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str) -> str:

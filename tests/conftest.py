@@ -34,8 +34,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     # The tests own this session, so they may name its checkpoint folder when unset.
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="reelkit-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelkit-test-ckpt-"))
     yield session
 
 

@@ -88,7 +88,7 @@ def test_activity_with_all_and_with_kept_tags(small):
     assert full[4] == (2, 1.333333, 0.333333, 4)
     assert all(full[m] == (1, 1.0, 0.0, 1) for m in (3, 5, 6, 9))
     norm = tg.normalized_tag_events(tags)
-    kept = tg.keep_top_tag_events(norm, tg.top_tags(tg.tag_frequency(norm), 2))
+    kept = tg.keep_top_tag_events(norm, tg.top_tags(tg.tag_frequency(norm), 2), 2)
     pruned = _profile(ratings, kept)
     assert pruned[2] == (2, 1.5, 0.5, 3)
     assert pruned[4] == (2, 1.5, 0.5, 3)
