@@ -48,8 +48,10 @@ def global_row_number(
     With ``partition_by`` the numbering restarts for each group, like
     ``row_number() OVER (PARTITION BY ... ORDER BY ...) - 1``, but a large group is
     spread over many tasks rather than held by one.  The offsets table has one row
-    per (group, block); it is broadcast, and its size is bounded by the number of
-    groups times the number of blocks.
+    per (group, block).  Without groups that is one row per block, a fixed bound, and
+    it is broadcast; with groups its size grows with their number, so the join is
+    left to adaptive execution, which broadcasts it only when its measured size is
+    under the broadcast threshold.
     """
     spark = df.sparkSession
     order = _as_cols(order_by)
@@ -70,8 +72,10 @@ def global_row_number(
     before = Window.partitionBy(*groups).orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*groups, *keys, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias(_OFFSET))
     inner = Window.partitionBy(*groups, *keys).orderBy(*order)
+    if not groups:
+        offsets = F.broadcast(offsets)
     return (
-        blocked.join(F.broadcast(offsets), [*groups, *keys])
+        blocked.join(offsets, [*groups, *keys])
         .withColumn(output, (F.col(_OFFSET) + F.row_number().over(inner) - 1).cast("bigint"))
         .drop(*keys, _OFFSET)
     )
