@@ -54,24 +54,33 @@ def mean_test_accuracy(log: DataFrame) -> DataFrame:
     )
 
 
-def experiment_report(log: DataFrame) -> DataFrame:
-    """Per experiment: runs and the mean of every report value over its runs."""
-    report = run_report(log)
+def summarize_report(report: DataFrame) -> DataFrame:
+    """Per experiment of a per-run report: runs and the mean of every report value."""
     values = [*TEST_METRICS, *FOLD_ARRAYS]
     return report.groupBy("experiment_id").agg(
         F.count(F.lit(1)).alias("runs"), *[F.avg(v).alias(f"mean_{v}") for v in values]
     )
 
 
-def accuracy_by_stage(log: DataFrame) -> DataFrame:
-    """Train, validation and test accuracy per run, one row per stage."""
-    report = run_report(log).select(
+def experiment_report(log: DataFrame) -> DataFrame:
+    """Per experiment: runs and the mean of every report value over its runs."""
+    return summarize_report(run_report(log))
+
+
+def stage_accuracies(report: DataFrame) -> DataFrame:
+    """Train, validation and test accuracy of each run of a per-run report, one row per stage."""
+    stages = report.select(
         *RUN_KEY,
         F.col("train_acc").alias("train"),
         F.col("validation_acc").alias("validation"),
         F.col("test_acc").alias("test"),
     )
-    return report.unpivot(list(RUN_KEY), ["train", "validation", "test"], "stage", "accuracy")
+    return stages.unpivot(list(RUN_KEY), ["train", "validation", "test"], "stage", "accuracy")
+
+
+def accuracy_by_stage(log: DataFrame) -> DataFrame:
+    """Train, validation and test accuracy per run, one row per stage."""
+    return stage_accuracies(run_report(log))
 
 
 def _metric_values(log: DataFrame, by: tuple[str, ...]) -> DataFrame:

@@ -38,23 +38,30 @@ def accuracy_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.accuracy_by_stage(_log(spark, data_dir))
 
 
-def write_reports(log: DataFrame, folder: str) -> None:
-    """Write the per-run report, mean test accuracy, box statistics and stage accuracies."""
+def write_reports(log: DataFrame, folder: str) -> DataFrame:
+    """Write the per-run report, mean test accuracy, box statistics and stage accuracies.
+
+    The log is de-duplicated once: the per-run report is written first and the other
+    tables are derived from the written copy.  Returns that copy.
+    """
+    spark = log.sparkSession
     rp.run_report(log).write.mode("overwrite").parquet(f"{folder}/run_report")
-    rp.mean_test_accuracy(log).write.mode("overwrite").parquet(f"{folder}/mean_test_accuracy")
-    rp.metric_box_stats(log).write.mode("overwrite").parquet(f"{folder}/metric_box_stats")
-    rp.accuracy_by_stage(log).write.mode("overwrite").parquet(f"{folder}/accuracy_by_stage")
+    report = spark.read.parquet(f"{folder}/run_report")
+    rp.mean_test_accuracy(report).write.mode("overwrite").parquet(f"{folder}/mean_test_accuracy")
+    rp.metric_box_stats(report).write.mode("overwrite").parquet(f"{folder}/metric_box_stats")
+    rp.stage_accuracies(report).write.mode("overwrite").parquet(f"{folder}/accuracy_by_stage")
+    return report
 
 
 def experiment_report(spark: SparkSession, data_dir: str, report_folder: str | None = None) -> DataFrame:
     """Per experiment: runs and mean test, chosen-fold validation and train metrics.
 
     Also writes the per-run report, box statistics and stage accuracies of the same
-    log below ``report_folder`` (default: a new work folder).
+    log below ``report_folder`` (default: a new work folder); the summary is read
+    from the written per-run report.
     """
-    log = _log(spark, data_dir)
-    write_reports(log, report_folder or work_dir(spark, "experiment_report"))
-    return rp.experiment_report(log)
+    report = write_reports(_log(spark, data_dir), report_folder or work_dir(spark, "experiment_report"))
+    return rp.summarize_report(report)
 
 
 def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
