@@ -119,3 +119,32 @@ def test_experiment_report_writes_its_tables(spark, sf0001, tmp_path):
     assert stages.count() == 3 * runs.count()
     boxes = spark.read.parquet(f"{folder}/metric_box_stats")
     assert 0 < boxes.select("experiment_id").distinct().count() <= summary.count()
+
+
+def test_experiment_learns_a_genre_signal_on_held_out_movies(spark, tmp_path):
+    # Made-up catalogue for the test: DRAMA movies are rated high and COMEDY movies low,
+    # except that every tenth movie has its rating flipped, so the best holdout accuracy
+    # a tree on the genre can reach is about 0.9.
+    movies, ratings, tags = [], [], []
+    for i in range(1, 601):
+        genre = "Drama" if i % 2 == 0 else "Comedy"
+        extra = "|Action" if i % 3 == 0 else ""
+        movies.append((i, f"Movie {i} (2000)", genre + extra))
+        high = (genre == "Drama") != (i % 10 == 1)
+        for user in range(3):
+            ratings.append((user, i, 4.5 if high else 1.5, 86_400 * (i % 7) + user))
+        tags.append((9, i, "seen", 86_400 * (i % 7)))
+    folder = str(tmp_path / "catalogue")
+    spark.createDataFrame(movies, "movie_id bigint, title string, genres string").write.parquet(f"{folder}/movies.parquet")
+    spark.createDataFrame(ratings, "user_id bigint, movie_id bigint, rating double, ts bigint").write.parquet(
+        f"{folder}/ratings.parquet"
+    )
+    spark.createDataFrame(tags, "user_id bigint, movie_id bigint, tag string, ts bigint").write.parquet(
+        f"{folder}/tags.parquet"
+    )
+    result = md.run_experiment(spark, folder, md.ExperimentOptions(runs=3))
+    records = result.records.collect()
+    assert len(records) == 3
+    accuracies = [r["test_acc"] for r in records]
+    assert min(accuracies) >= 0.8 and sum(accuracies) / 3 >= 0.85
+    assert all({"genre_drama", "genre_comedy"} & set(r["feature_importance"]) for r in records)
