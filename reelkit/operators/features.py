@@ -218,7 +218,7 @@ def feature_matrix(ft: DataFrame, names: list[str]) -> DataFrame:
 
 
 def wide_feature_table(ft: DataFrame, names: list[str]) -> DataFrame:
-    """One column per feature name (the reference's wide shape), missing as 0.
+    """One column per feature name (the wide model-input shape), missing as 0.
 
     The map already groups features per movie, so this is a projection, not a pivot
     shuffle.
