@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelkit.operators import trees
 from reelkit.plans import modelling as md
 from reelkit.plans import runlog
+from reelkit.session import work_dir
 
 
 @pytest.fixture(scope="module")
@@ -101,13 +102,16 @@ def test_repeated_experiment_laws(spark, sf0001):
 
 
 def test_rerun_into_used_folder_starts_a_new_log(spark, sf0001):
-    first = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1))
-    again = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1), output_folder=first.folder)
+    root = work_dir(spark, "shared_experiments")
+    first = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1), output_folder=root)
+    again = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1), output_folder=root)
     assert [(r["run"]) for r in again.records.collect()] == [0]
+    assert first.log_path == again.log_path and first.folder != again.folder
     ids = md.read_run_log(spark, first.log_path).select("experiment_id", "run").collect()
     assert sorted((r["experiment_id"], r["run"]) for r in ids) == [(0, 0), (1, 0)]
-    report = spark.read.parquet(f"{first.folder}/report/run_report").collect()
-    assert [r["experiment_id"] for r in report] == [1]
+    for result, expected in ((first, 0), (again, 1)):
+        report = spark.read.parquet(f"{result.folder}/report/run_report").collect()
+        assert [r["experiment_id"] for r in report] == [expected]
 
 
 def test_experiment_report_writes_its_tables(spark, sf0001, tmp_path):
