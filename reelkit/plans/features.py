@@ -17,8 +17,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, options: FeatureOpti
 
 
 def write_feature_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a feature table as Parquet and return it read back (lineage cut)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a feature table as Parquet to a new ``path`` and return it read back (lineage cut)."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -41,15 +41,16 @@ def accuracy_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_reports(log: DataFrame, folder: str) -> DataFrame:
     """Write the per-run report, mean test accuracy, box statistics and stage accuracies.
 
-    The log is de-duplicated once: the per-run report is written first and the other
-    tables are derived from the written copy.  Returns that copy.
+    ``folder`` must be new; nothing existing is replaced.  The log is de-duplicated
+    once: the per-run report is written first and the other tables are derived from
+    the written copy.  Returns that copy.
     """
     spark = log.sparkSession
-    rp.run_report(log).write.mode("overwrite").parquet(f"{folder}/run_report")
+    rp.run_report(log).write.parquet(f"{folder}/run_report")
     report = spark.read.parquet(f"{folder}/run_report")
-    rp.mean_test_accuracy(report).write.mode("overwrite").parquet(f"{folder}/mean_test_accuracy")
-    rp.metric_box_stats(report).write.mode("overwrite").parquet(f"{folder}/metric_box_stats")
-    rp.stage_accuracies(report).write.mode("overwrite").parquet(f"{folder}/accuracy_by_stage")
+    rp.mean_test_accuracy(report).write.parquet(f"{folder}/mean_test_accuracy")
+    rp.metric_box_stats(report).write.parquet(f"{folder}/metric_box_stats")
+    rp.stage_accuracies(report).write.parquet(f"{folder}/accuracy_by_stage")
     return report
 
 

@@ -79,8 +79,11 @@ def read_csv_text_columns(spark: SparkSession, path: str, *, multi_line: bool =
     return _reader(spark, multi_line).option("inferSchema", False).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed CSV folder with doubled inner quotes and nulls as empty fields."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write a headed CSV folder with doubled inner quotes and nulls as empty fields.
+
+    By default an existing folder is an error, never replaced.
+    """
     (
         df.write.mode(mode)
         .option("header", True)

@@ -92,13 +92,12 @@ def ingest_file(spark: SparkSession, source_dir: str, out_dir: str, spec: FileSp
     typed = type_by_header(raw, spec)
     table_path = f"{out_dir}/tables/{spec.table}"
     quarantine_path = f"{out_dir}/quarantine/{spec.table}"
-    typed.filter("_usable").drop("_usable").write.mode("overwrite").parquet(table_path)
+    typed.filter("_usable").drop("_usable").write.parquet(table_path)
     (
         typed.filter(~F.col("_usable"))
         .drop("_usable")
         .withColumn("file", F.lit(spec.file))
-        .write.mode("overwrite")
-        .parquet(quarantine_path)
+        .write.parquet(quarantine_path)
     )
     return {
         "file": spec.file,
