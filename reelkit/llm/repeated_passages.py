@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.groups import binaries, borders, whole_groups
-from reelkit.llm.rolling import BASES, batches_of_texts, mix, prefix_hashes, span_hashes
+from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
 from reelkit.llm.suffix_sort import sort_suffixes
 from reelkit.session import ensure_checkpoint_dir
 
@@ -32,7 +32,7 @@ GRAM = 24
 #: Anchors with more places than this have their windows compared by digest, spread over tasks.
 FREQUENT = 4000
 #: Bytes of text looked at together; longer texts are cut with an overlap of one window.
-PIECE = 1 << 19
+PIECE = 1 << 17
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,45 +44,51 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size :])
 
 
-def _pieces(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Text joined in pieces: bytes, starts of whole windows, their text's index, offset of that text."""
+def _pieces(texts: list[bytes], width: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray, np.ndarray]]:
+    """Texts joined to about ``PIECE`` bytes: the bytes, the texts' indices, where each begins and ends.
+
+    A longer text comes in parts that overlap by one window less a byte, with a negative begin.
+    """
     for a, b in batches_of_texts(texts, PIECE):
         if b - a == 1 and len(texts[a]) > 2 * PIECE:
             for at in range(0, len(texts[a]) - width + 1, PIECE):
-                data = np.frombuffer(texts[a], np.uint8, min(PIECE + width - 1, len(texts[a]) - at), at)
-                starts = np.arange(len(data) - width + 1)
-                yield data, starts, np.full(len(starts), a), np.full(len(starts), -at)
-            continue
-        sizes = np.array([len(t) for t in texts[a:b]])
-        windows = np.maximum(sizes - width + 1, 0)
-        if windows.any():
-            owner = np.repeat(np.arange(b - a), windows)
-            offset = (np.cumsum(sizes) - sizes)[owner]
-            starts = np.arange(len(owner)) - (np.cumsum(windows) - windows)[owner] + offset
-            yield np.frombuffer(b"".join(texts[a:b]), np.uint8), starts, owner + a, offset
+                part = texts[a][at : at + PIECE + width - 1]
+                yield part, np.array([a]), np.array([-at]), np.array([len(part)])
+        else:
+            ends = np.cumsum([len(t) for t in texts[a:b]])
+            yield b"".join(texts[a:b]), np.arange(a, b), np.append(0, ends[:-1]), ends
 
 
 def _runs(texts: list[bytes], width: int) -> Iterator[tuple]:
     """Runs of windows with the same anchor.
 
-    Per piece: its bytes and prefix hashes, then per run the text's index, the text's offset in
-    the piece, first and last window start, the anchor's place and its hash.
+    Per piece: its bytes and prefix hashes, then per run the text's index, where the text begins
+    in the piece, first and last window start, the anchor's place and its hash.
     """
-    low = np.uint64((1 << 21) - 1)
-    for data, starts, owner, offset in _pieces(texts, width):
+    low = np.uint64((1 << 22) - 1)
+    for raw, index, begins, ends in _pieces(texts, width):
+        if len(raw) < width:
+            continue
+        data = np.frombuffer(raw, np.uint8)
         prefix = prefix_hashes(data)
-        places = np.arange(len(data) - GRAM + 1)
-        grams = mix(span_hashes(prefix, places, places + GRAM))
-        least = _sliding_least((grams & ~low) | places.astype(np.uint64), width - GRAM + 1)
-        anchor = (least[starts] & low).astype(np.int64)
-        new = np.append(True, (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(starts)) - 1
-        yield data, prefix, owner[first], offset[first], starts[first], starts[last], anchor[first], grams[anchor[first]].view(np.int64)
+        grams = prefix[GRAM:] - prefix[:-GRAM]
+        grams *= powers(len(prefix))[1][: len(grams)]
+        least = _sliding_least((grams & ~low) | np.arange(len(grams), dtype=np.uint64), width - GRAM + 1)
+        change = np.zeros(len(least), bool)
+        np.not_equal(least[1:], least[:-1], out=change[1:])
+        change[np.maximum(begins[begins < len(least)], 0)] = True
+        first = np.flatnonzero(change)
+        last = np.append(first[1:], len(least)) - 1
+        own = np.searchsorted(begins, first, side="right") - 1
+        last = np.minimum(last, ends[own] - width)  # a window lies within one text
+        use = last >= first
+        first, last, own = first[use], last[use], own[use]
+        anchor = (least[first] & low).astype(np.int64)
+        yield raw, prefix, index[own], begins[own], first, last, anchor, mix(grams[anchor]).view(np.int64)
 
 
 def _batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
@@ -108,32 +114,37 @@ def _contexts(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), binaries(batch.column(1))
-            rare, frequent = (_pairs(batch.column(k)) for k in (2, 3))
-            for data, prefix, owner, offset, lo, hi, anchor, gram in _runs(texts, width):
-                named = _pair_keys(owner, gram)
-                use = np.flatnonzero(np.isin(named, rare))
-                raw = data.tobytes()
+            rare, frequent = Listed(batch.column(2)), Listed(batch.column(3))
+            for raw, prefix, owner, offset, lo, hi, anchor, gram in _runs(texts, width):
+                use = np.flatnonzero(rare.has(owner, gram))
                 text = [raw[a:b] for a, b in zip(lo[use].tolist(), (hi[use] + width).tolist())]
                 yield _batch(schema, gram[use], anchor[use] - lo[use], text, ids[owner[use]], lo[use] - offset[use])
-                use = np.flatnonzero(np.isin(named, frequent))
+                use = np.flatnonzero(frequent.has(owner, gram))
                 if len(use):
                     count = hi[use] - lo[use] + 1
                     at = np.repeat(lo[use] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-                    second = prefix_hashes(data, BASES[1])
+                    second = prefix_hashes(np.frombuffer(raw, np.uint8), BASES[1])
                     keys = [mix(span_hashes(p, at, at + width, b)).view(np.int64) for p, b in ((prefix, BASES[0]), (second, BASES[1]))]
                     yield _batch(schema, *keys, pa.nulls(len(at), pa.binary()), np.repeat(ids[owner[use]], count), at - np.repeat(offset[use], count))
 
     return docs.mapInArrow(run, "key long, side long, context binary, id long, start long")
 
 
-def _pair_keys(owner: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    return mix(gram.view(np.uint64) + owner.astype(np.uint64) * np.uint64(BASES[2]))
+class Listed:
+    """Membership of values in the lists of a column, row by row."""
+
+    def __init__(self, column: pa.ListArray) -> None:
+        self.rows = np.asarray(pc.list_parent_indices(column), dtype=np.int64)
+        self.values = np.asarray(column.flatten(), dtype=np.int64)
 
+    @staticmethod
+    def _keys(row: np.ndarray, value: np.ndarray) -> np.ndarray:
+        return value.view(np.uint64) + row.astype(np.uint64) * np.uint64(BASES[2])
 
-def _pairs(column: pa.ListArray) -> np.ndarray:
-    """Keys of (row, value) for every value of a list column."""
-    rows = pc.list_parent_indices(column)
-    return _pair_keys(np.asarray(rows), np.asarray(column.flatten(), dtype=np.int64))
+    def has(self, row: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """Whether each value is in the list of its row; rows ascend."""
+        a, b = np.searchsorted(self.rows, [row[0], row[-1] + 1]) if len(row) else (0, 0)
+        return np.isin(self._keys(row, value), self._keys(self.rows[a:b], self.values[a:b]))
 
 
 def earliest_windows(contexts: list[bytes], anchor: np.ndarray, group: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
@@ -198,37 +209,43 @@ def _kept(contexts: DataFrame, width: int) -> DataFrame:
 
 def _cut(docs: DataFrame, width: int) -> DataFrame:
     """Apply the decisions to each text: see ``remove_repeated_passages``."""
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("removed", span), ("kept", pa.binary())])
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = binaries(batch.column(1))
-            repeated, copies = _pairs(batch.column(2)), np.asarray(batch.column(4).to_pylist(), bool)
-            change: list[np.ndarray | None] = [None] * len(texts)
-            for _, _, owner, offset, lo, hi, _, gram in _runs(texts, width):
-                use = np.isin(_pair_keys(owner, gram), repeated) | copies[owner]
-                for i, a, b in zip(owner[use].tolist(), (lo - offset)[use].tolist(), (hi - offset)[use].tolist()):
-                    if change[i] is None:
-                        change[i] = np.zeros(len(texts[i]) - width + 1, bool)
-                    change[i][a : b + 1] = True
-            spans, kept = [], []
-            for i, (text, own) in enumerate(zip(texts, batch.column(3).to_pylist())):
-                found = []
-                if change[i] is not None:
-                    for run_ in own or ():
-                        change[i][run_["start"] : run_["start"] + run_["count"]] = False
-                    edge = np.flatnonzero(np.diff(change[i], prepend=False, append=False))
-                    for a, b in zip(edge[::2].tolist(), (edge[1::2] + width - 1).tolist()):
-                        if found and a <= found[-1][1]:
-                            found[-1] = (found[-1][0], b)
-                        else:
-                            found.append((a, b))
-                ends = [0, *(x for pair in found for x in pair), len(text)]
-                kept.append(b"".join(text[a:b] for a, b in zip(ends[::2], ends[1::2])) if found else text)
-                spans.append([{"start": a, "end": b} for a, b in found])
-            sizes = [len(t) for t in texts]
-            yield _batch(schema, batch.column(0), sizes, [n - len(k) for n, k in zip(sizes, kept)], spans, kept)
+            texts, kept = binaries(batch.column(1)), batch.column(3)
+            sizes = np.array([len(t) for t in texts])
+            begin = np.append(0, np.cumsum(sizes))
+            grams, copy = Listed(batch.column(2)), np.asarray(batch.column(4).to_pylist(), bool)
+            decided = np.diff(np.searchsorted(grams.rows, np.arange(len(texts) + 1))) > 0
+            # Steps at the borders of windows that go: +1 where a run begins, -1 where it ends.
+            steps = np.zeros(begin[-1] + 1, np.int8)
+            whole = np.flatnonzero(copy & (sizes >= width))
+            steps[begin[whole]] += 1
+            steps[begin[whole] + sizes[whole] - width + 1] -= 1
+            for _, _, owner, offset, lo, hi, _, gram in _runs([t if d else b"" for t, d in zip(texts, decided)], width):
+                use = grams.has(owner, gram)
+                shift = (begin[owner] - offset)[use]
+                steps[lo[use] + shift] += 1
+                steps[hi[use] + 1 + shift] -= 1
+            rows, runs = np.asarray(pc.list_parent_indices(kept), dtype=np.int64), kept.flatten()
+            start = np.asarray(pc.struct_field(runs, "start")) + begin[rows]
+            steps[start] -= 1
+            steps[start + np.asarray(pc.struct_field(runs, "count"))] += 1
+            edge = np.flatnonzero(np.diff(np.cumsum(steps, dtype=np.int8), prepend=0))
+            start, end = edge[::2], edge[1::2] + width - 1
+            owner = np.searchsorted(begin, start, side="right") - 1
+            new = np.append(True, (start[1:] > end[:-1]) | (owner[1:] != owner[:-1]))[: len(start)]
+            start, end, owner = start[new], end[np.append(new[1:], True)[: len(end)]], owner[new]
+            start, end = start - begin[owner], end - begin[owner]
+            cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+            left = list(texts)
+            for i in np.flatnonzero(np.diff(cuts)).tolist():
+                a, b = cuts[i], cuts[i + 1]
+                left[i] = b"".join(texts[i][x:y] for x, y in zip([0, *end[a:b].tolist()], [*start[a:b].tolist(), len(texts[i])]))
+            spans = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays([pa.array(start), pa.array(end)], fields=list(span)))
+            yield _batch(schema, batch.column(0), sizes, sizes - np.array([len(t) for t in left]), spans, left)
 
     return docs.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary")
 
@@ -261,11 +278,10 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     distinct = found.groupBy("key", "side", "context").agg(least).select("key", "side", "context", "least.*")
     kept = _kept(distinct, width).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("kept"))
 
-    none = F.array().cast("array<long>")
     decisions = grams.select("id", F.concat("rare", "frequent").alias("grams")).join(kept, "id", "left").withColumn("copy", F.lit(False))
     decisions = decisions.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
     joined = rows.join(decisions, "id", "left")
-    return _cut(joined.select("id", "text", F.coalesce("grams", none).alias("grams"), "kept", F.coalesce("copy", F.lit(False)).alias("copy")), width)
+    return _cut(joined.select("id", "text", "grams", "kept", F.coalesce("copy", F.lit(False)).alias("copy")), width)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,11 @@ def prefix_hashes(data: np.ndarray, base: int = BASES[0]) -> np.ndarray:
     """Entry i covers the first i bytes."""
     up, _ = powers(len(data) + 1, base)
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=out[1:])
-    return out
+    terms = out[1:]
+    terms[:] = data
+    terms += np.uint64(1)
+    terms *= up[: len(data)]
+    return np.cumsum(out, out=out)
 
 
 def span_hashes(prefix: np.ndarray, start: np.ndarray, end: np.ndarray, base: int = BASES[0]) -> np.ndarray:
@@ -55,7 +58,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def batches_of_texts(texts: list[bytes], size: int = 1 << 19) -> Iterator[tuple[int, int]]:
+def batches_of_texts(texts: list[bytes], size: int = 1 << 17) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts holding about ``size`` bytes together."""
     start = total = 0
     for i, text in enumerate(texts):
