@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -284,6 +285,12 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     return _cut(joined.select("id", "text", "grams", "kept", F.coalesce("copy", F.lit(False)).alias("copy")), width)
 
 
+@F.pandas_udf("string")
+def whole_characters(raw: pd.Series) -> pd.Series:
+    """UTF-8 bytes as text, without the characters that a cut has split."""
+    return raw.map(lambda x: None if x is None else x.decode("utf-8", "ignore"))
+
+
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 100-byte strings of earlier ones, as sizes and a digest of what is left."""
     result = remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet"))
