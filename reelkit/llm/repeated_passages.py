@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.groups import binaries, borders, whole_groups
@@ -285,10 +285,14 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     return _cut(joined.select("id", "text", "grams", "kept", F.coalesce("copy", F.lit(False)).alias("copy")), width)
 
 
-@F.pandas_udf("string")
-def whole_characters(raw: pd.Series) -> pd.Series:
+def whole_characters(raw: Column) -> Column:
     """UTF-8 bytes as text, without the characters that a cut has split."""
-    return raw.map(lambda x: None if x is None else x.decode("utf-8", "ignore"))
+
+    @F.pandas_udf("string")
+    def run(values: pd.Series) -> pd.Series:
+        return values.map(lambda x: None if x is None else x.decode("utf-8", "ignore"))
+
+    return run(raw)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
