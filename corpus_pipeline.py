@@ -39,7 +39,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document has; ``n_chars`` follows the text."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", whole_characters("kept").alias("_left")).dropDuplicates(["doc_id"])
+    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", whole_characters(F.col("kept")).alias("_left")).dropDuplicates(["doc_id"])
     both = docs.join(cut, "doc_id", "left")
     changed = both.withColumn("text", F.coalesce("_left", "text")).withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left")))
     return changed.select(*docs.columns)
