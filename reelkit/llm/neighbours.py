@@ -18,7 +18,7 @@ from reelkit.llm.groups import borders, whole_groups
 from reelkit.session import ensure_checkpoint_dir
 
 #: Vectors per shard, edges per vector, relaxation of pruning, beams for building and for queries.
-SHARD, DEGREE, ALPHA, BUILD_BEAM, QUERY_BEAM = 8_000, 40, 1.2, 64, 480
+SHARD, DEGREE, ALPHA, BUILD_BEAM, QUERY_BEAM = 8_000, 24, 1.2, 40, 400
 #: Queries that one task looks up together.
 QUERIES = 4_096
 
@@ -66,7 +66,9 @@ def beam_search(points: np.ndarray, edges: np.ndarray, start: int, queries: np.n
 def prune(points: np.ndarray, owner: np.ndarray, near: np.ndarray, alpha: float, degree: int) -> np.ndarray:
     """Up to ``degree`` diverse neighbours for each owner among ``near`` (-1: none)."""
     vectors = points[near]
-    away = np.square(vectors - points[owner][:, None]).sum(axis=2)
+    squares = np.square(points).sum(axis=1)[near]
+    to_owner = np.matmul(vectors, points[owner][:, :, None])[:, :, 0]
+    away = np.maximum(squares + np.square(points[owner]).sum(axis=1)[:, None] - 2 * to_owner, 0)
     away[(near < 0) | (near == owner[:, None])] = np.inf
     order = np.argsort(near, axis=1, kind="stable")
     again = np.zeros(near.shape, bool)
@@ -81,7 +83,7 @@ def prune(points: np.ndarray, owner: np.ndarray, near: np.ndarray, alpha: float,
         if not live.any():
             break
         out[live, k] = near[rows, best][live]
-        between = np.square(vectors - vectors[rows, best][:, None]).sum(axis=2)
+        between = squares + squares[rows, best][:, None] - 2 * np.matmul(vectors, vectors[rows, best][:, :, None])[:, :, 0]
         left[alpha * alpha * between <= away] = np.inf
         left[rows, best] = np.inf
     return out
