@@ -48,8 +48,12 @@ def catalogue(movies: DataFrame) -> DataFrame:
     return movies.where(F.col("movie_id").isNotNull()).distinct()
 
 
+# Means this close count as equal: the order of summation moves them by less.
+TIE = 1e-9
+
+
 def above_threshold(value: str = "mean_rating", threshold: str = "threshold"):
-    return F.when(F.col(value) > F.col(threshold), F.lit(1)).otherwise(F.lit(0))
+    return F.when(F.col(value) > F.col(threshold) + TIE, F.lit(1)).otherwise(F.lit(0))
 
 
 def labelled_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:

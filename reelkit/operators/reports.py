@@ -33,7 +33,7 @@ def distinct_runs(log: DataFrame) -> DataFrame:
 
 def at_best(array: str) -> Column:
     """Element at 0-based ``best_model_index``; null when outside the array."""
-    return F.try_element_at(F.col(array), F.col("best_model_index") + 1)
+    return F.get(F.col(array), F.col("best_model_index"))
 
 
 def run_report(log: DataFrame) -> DataFrame:

@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.hashing import hash_bucket, hash_sign, md5_prefix
 from reelkit.functions.text import normalize_tag, tokens
-from reelkit.operators.ranking import dense_index, global_row_number
+from reelkit.operators.ranking import dense_index
 
 HASH_BUCKETS = 1024
 
-# Largest top-N list sent to every task as a broadcast; longer lists are shuffled.
-BROADCAST_TAG_LIMIT = 100_000
-
 
 def normalized_tag_events(tags: DataFrame) -> DataFrame:
     """The tag events with ``tag`` replaced by its normalised form."""
@@ -45,14 +42,9 @@ def tag_frequency(norm_tags: DataFrame) -> DataFrame:
 def top_tags(frequency: DataFrame, n: int = 10) -> DataFrame:
     """``rank, tag, events`` of the ``n`` most frequent tags; ties by tag ascending.
 
-    Up to :data:`BROADCAST_TAG_LIMIT` tags it is a top-k: each task keeps its best
-    ``n`` and one task merges them.  A longer list is ranked with exact global row
-    numbers, so no single task holds it.
+    Each task keeps its best ``n`` and one task merges them.
     """
     order = [F.desc("events"), F.asc("tag")]
-    if n > BROADCAST_TAG_LIMIT:
-        ranked = global_row_number(frequency, order, output="rank")
-        return ranked.where(F.col("rank") < n).select((F.col("rank") + 1).cast("int").alias("rank"), "tag", "events")
     top = frequency.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "tag", "events")
 
@@ -73,17 +65,12 @@ def tag_cumulative_share(top: DataFrame, all_tag_rows: DataFrame) -> DataFrame:
     )
 
 
-def keep_top_tag_events(norm_tags: DataFrame, top: DataFrame, n: int) -> DataFrame:
-    """Tag events whose normalised tag is among ``top``, the ``n`` most frequent tags.
+def keep_top_tag_events(norm_tags: DataFrame, top: DataFrame) -> DataFrame:
+    """Tag events whose normalised tag is among ``top``, the most frequent tags.
 
-    ``top`` holds at most ``n`` rows, so up to :data:`BROADCAST_TAG_LIMIT` it is
-    broadcast and the events are filtered where they are read; a longer list is a
-    shuffled semi join on the tag.
+    Adaptive execution broadcasts the list when it measures small.
     """
-    keep = top.select("tag")
-    if n <= BROADCAST_TAG_LIMIT:
-        keep = F.broadcast(keep)
-    return norm_tags.join(keep, "tag", "left_semi")
+    return norm_tags.join(top.select("tag"), "tag", "left_semi")
 
 
 def movie_tag_pairs(norm_tags: DataFrame) -> DataFrame:

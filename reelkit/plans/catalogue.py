@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.functions.text import is_null_like
+from reelkit.functions.text import is_null_like, normalize_category, tokens
 from reelkit.operators import genres as gn
 from reelkit.operators import labels as lb
 from reelkit.operators import tags as tg
@@ -73,7 +73,8 @@ def genre_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre token: labelled movies holding it and the share labelled above average."""
     labelled = lb.labelled_movies(tables.movies(spark, data_dir), tables.ratings(spark, data_dir))
-    held = gn.genre_counts(labelled).select("movie_id", "token").join(labelled.select("movie_id", "label"), "movie_id")
+    words = F.array_distinct(tokens(normalize_category(F.col("genres"))))
+    held = labelled.select("label", F.explode(words).alias("token"))
     return held.groupBy("token").agg(
         F.count(F.lit(1)).alias("movies"),
         F.count_if(F.col("label") == 1).alias("positives"),
@@ -85,7 +86,7 @@ def dataset_counts(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataF
     movies, ratings, tags = tables.load_dataset(spark, data_dir)
     norm = tg.normalized_tag_events(tags)
     top = tg.top_tags(tg.tag_frequency(norm), top_n)
-    kept = tg.keep_top_tag_events(norm, top, top_n).where(F.col("movie_id").isNotNull())
+    kept = tg.keep_top_tag_events(norm, top).where(F.col("movie_id").isNotNull())
     labelled = lb.catalogue(movies).join(lb.usable_ratings(ratings).select("movie_id").distinct(), "movie_id", "left_semi")
     rows = F.count(F.lit(1))
     return spark.range(1).select(
@@ -114,7 +115,7 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return (
             df.groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("__c"))
-            .agg(F.sum("__c") - F.count(F.lit(1)))
+            .agg(F.coalesce(F.sum("__c") - F.count(F.lit(1)), F.lit(0)))
             .scalar()
             .alias("repeated_row")
         )
@@ -128,8 +129,7 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         flagged = per_movie.join(known, "movie_id", "left")
         return flagged.agg(
             F.coalesce(F.sum(F.when(F.col("movie_id").isNull(), F.col("__rows"))), F.lit(0)).alias("null_movie_id"),
-            F.sum("null_ts").alias("null_ts"),
-            *[F.sum(name).alias(name) for name in checks],
+            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("null_ts", *checks)],
             F.coalesce(
                 F.sum(F.when(F.col("movie_id").isNotNull() & F.col("__known").isNull(), F.col("__rows"))), F.lit(0)
             ).alias("uncatalogued_movie"),

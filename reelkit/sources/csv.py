@@ -45,7 +45,7 @@ def read_csv(
     drop: Iterable[str] = (),
     infer_types: bool = True,
     sampling_ratio: float = 1.0,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
@@ -53,7 +53,8 @@ def read_csv(
     when ``infer_types`` is set (inferred 32-bit integers are widened to 64 bits);
     ``sampling_ratio`` below 1 infers from a sample instead of a full extra pass.
     Columns in ``drop`` are removed before anything else, so the scan never reads
-    them.  ``multi_line`` is off by default because it stops files being split.
+    them.  Quoted text may hold line breaks, so a file is read by one task and large
+    inputs should come as many files; ``multi_line=False`` splits files that have none.
     """
     reader = _reader(spark, multi_line)
     if schema is not None:
@@ -74,7 +75,7 @@ def read_csv(
     return map_null_like_text(df)
 
 
-def read_csv_text_columns(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
+def read_csv_text_columns(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:
     """Read every column as text, named by the header, for typing by name afterwards."""
     return _reader(spark, multi_line).option("inferSchema", False).csv(path)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelkit.functions.text import is_null_like, null_if_like
 from reelkit.sources.csv import read_csv_text_columns
+from reelkit.sources.tables import table_path
 
 
 @dataclass(frozen=True)
@@ -67,9 +68,12 @@ def _integer_text(c):
 
 def type_by_header(raw: DataFrame, spec: FileSpec) -> DataFrame:
     """Typed columns by header name, plus ``_usable`` marking rows with valid ids."""
+    missing = [header for header, _, _ in spec.columns if header not in raw.columns]
+    if missing:
+        raise ValueError(f"{spec.file} has no column {', '.join(missing)}")
     cols, checks = [], []
     for header, name, dtype in spec.columns:
-        text = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
+        text = F.col(f"`{header}`")
         if dtype == "string":
             cols.append(null_if_like(text).alias(name))
             continue
@@ -90,9 +94,9 @@ def ingest_file(spark: SparkSession, source_dir: str, out_dir: str, spec: FileSp
     """Type one file, write its usable rows and its quarantine, and count all three."""
     raw = read_csv_text_columns(spark, f"{source_dir.rstrip('/')}/{spec.file}")
     typed = type_by_header(raw, spec)
-    table_path = f"{out_dir}/tables/{spec.table}"
+    path = table_path(f"{out_dir}/tables", spec.table)
     quarantine_path = f"{out_dir}/quarantine/{spec.table}"
-    typed.filter("_usable").drop("_usable").write.parquet(table_path)
+    typed.filter("_usable").drop("_usable").write.parquet(path)
     (
         typed.filter(~F.col("_usable"))
         .drop("_usable")
@@ -102,7 +106,7 @@ def ingest_file(spark: SparkSession, source_dir: str, out_dir: str, spec: FileSp
     return {
         "file": spec.file,
         "rows_read": raw.count(),
-        "rows_written": spark.read.parquet(table_path).count(),
+        "rows_written": spark.read.parquet(path).count(),
         "rows_quarantined": spark.read.parquet(quarantine_path).count(),
     }
 
@@ -116,7 +120,7 @@ def ingest_catalogue(spark: SparkSession, source_dir: str, out_dir: str, files=M
     ``rows_read`` counts the data lines parsed from the file; the written and
     quarantined counts are read back from what was committed, so the report checks
     the law ``rows_read = rows_written + rows_quarantined`` against the output.
-    Typed tables land in ``<out_dir>/tables/<name>``, rejects in
+    Typed tables land in ``<out_dir>/tables``, a data folder for every job; rejects in
     ``<out_dir>/quarantine/<name>``.
     """
     report = []

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from reelkit.sources.tables import is_missing_path
+
 RUN_KEY = ("experiment_id", "run")
 
 _METRIC_ARRAYS = (
@@ -75,7 +77,7 @@ def param_value(df: DataFrame, name: str):
     dtype = df.schema["params"].dataType
     if isinstance(dtype, T.MapType):
         return F.col("params")[name]
-    return F.filter(F.col("params"), lambda p: p["name"] == F.lit(name))[0]["value"]
+    return F.get(F.filter(F.col("params"), lambda p: p["name"] == F.lit(name)), F.lit(0))["value"]
 
 
 def importance_entries(df: DataFrame, *keep: str) -> DataFrame:
@@ -107,7 +109,9 @@ def read_run_log(
 def _existing_keys(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     try:
         return spark.read.schema(schema).json(path).select(*RUN_KEY).distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return None
 
 

@@ -8,6 +8,7 @@ only, so the scan reads nothing else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 MOVIES_COLUMNS = ("movie_id", "title", "genres")
 RATINGS_COLUMNS = ("user_id", "movie_id", "rating", "ts")
@@ -30,6 +31,11 @@ RUN_LOG_COLUMNS = (
 )
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -34,6 +34,7 @@ from reelkit.operators import labels as lb
 from reelkit.operators.ranking import global_row_number
 from reelkit.operators.reports import at_best
 from reelkit.sources.runlog import RUN_KEY
+from reelkit.sources.tables import is_missing_path
 
 RATINGS_SCHEMA = T.StructType(
     [
@@ -82,7 +83,9 @@ def latest_by_key(spark: SparkSession, out_dir: str, keys: Sequence[str], schema
     """Each key's row from the highest micro-batch that changed it."""
     try:
         changes = spark.read.parquet(f"{out_dir}/changes")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in changes.columns if c not in keys and c != "batch"]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("__v"))
@@ -119,32 +122,18 @@ def update_daily_interactions(
     tags_dir: str,
     out_dir: str,
     checkpoint: str,
-    *,
-    late_days: int | None = None,
     files_per_trigger: int | None = None,
 ) -> None:
     """Keep events per movie and UTC day current from the rating and tag streams.
 
-    A late event adds to its own day.  By default every (movie, day) count is kept
-    in state, which is exact for any lateness.  ``late_days`` bounds the state with
-    an event-time watermark: days older than the newest event minus ``late_days``
-    are evicted, and events later than that are dropped.
+    A late event adds to its own day, however late: every (movie, day) count stays in state.
     """
     cols = ["movie_id", "ts"]
     events = read_stream(spark, ratings_dir, RATINGS_SCHEMA, files_per_trigger).select(*cols).unionByName(
         read_stream(spark, tags_dir, TAGS_SCHEMA, files_per_trigger).select(*cols)
     )
     events = events.where(F.col("movie_id").isNotNull() & F.col("ts").isNotNull())
-    if late_days is not None:
-        events = events.withColumn("event_time", F.timestamp_seconds("ts")).withWatermark(
-            "event_time", f"{int(late_days)} days"
-        )
-        keyed = events.groupBy("movie_id", F.window("event_time", "1 day").alias("w"))
-        agg = keyed.agg(F.count(F.lit(1)).alias("events")).select(
-            "movie_id", epoch_day(F.unix_seconds(F.col("w.start"))).alias("day_number"), "events"
-        )
-    else:
-        agg = events.groupBy("movie_id", epoch_day("ts").alias("day_number")).agg(F.count(F.lit(1)).alias("events"))
+    agg = events.groupBy("movie_id", epoch_day("ts").alias("day_number")).agg(F.count(F.lit(1)).alias("events"))
     _run(
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -207,6 +196,7 @@ def update_labelled_movies(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # read twice below; computing it again would also commit the state again
         means = batch.select("movie_id", (F.col("rating_sum") / F.col("ratings")).alias("mean_rating"))
         threshold = means.agg(F.avg("mean_rating")).scalar()
         labelled = (
@@ -215,6 +205,7 @@ def update_labelled_movies(
             .select("movie_id", "mean_rating", lb.above_threshold().alias("label"), "threshold")
         )
         labelled.write.mode("overwrite").parquet(f"{out_dir}/snapshots/batch={batch_id}")
+        batch.unpersist()
         spark.createDataFrame([(batch_id,)], "batch long").write.mode("append").json(f"{out_dir}/committed")
 
     _run(agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write))

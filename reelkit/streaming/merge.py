@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from reelkit.operators import labels as lb
+from reelkit.sources.tables import is_missing_path
 
 APPLIED_SCHEMA = "batch int, version int"
 STATS_SCHEMA = "movie_id bigint, ratings bigint, rating_sum double, last_batch int"
@@ -23,7 +24,9 @@ STATS_SCHEMA = "movie_id bigint, ratings bigint, rating_sum double, last_batch i
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(APPLIED_SCHEMA).json(f"{root}/applied")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing_path(error):
+            raise
         return spark.createDataFrame([], APPLIED_SCHEMA)
 
 

@@ -105,16 +105,3 @@ def test_holdout_predictions_and_fitted_profile(spark, sf001):
     if importances:
         assert sum(r["importance"] for r in importances) == pytest.approx(1.0)
         assert all(r["importance"] > 0 for r in importances)
-
-
-
-def test_long_top_tag_lists_rank_without_one_task(spark, sf001, monkeypatch):
-    norm = tg.normalized_tag_events(spark.read.parquet(f"{sf001}/tags.parquet"))
-    freq = tg.tag_frequency(norm)
-    small = tg.top_tags(freq, 40).collect()
-    kept_small = tg.keep_top_tag_events(norm, tg.top_tags(freq, 40), 40).count()
-    monkeypatch.setattr(tg, "BROADCAST_TAG_LIMIT", 3)
-    long = tg.top_tags(freq, 40)
-    assert "TakeOrderedAndProject" not in long._jdf.queryExecution().executedPlan().toString()
-    assert long.orderBy("rank").collect() == small
-    assert tg.keep_top_tag_events(norm, long, 40).count() == kept_small

@@ -85,12 +85,11 @@ def test_merge_is_safe_to_retry(spark, small, tmp_path):
     assert got == want
 
 
-def test_watermarked_daily_counts_match_when_nothing_is_too_late(spark, small, tmp_path):
-    _, ratings, tags = small
+def test_an_event_400_days_late_counts_in_its_own_day(spark, tmp_path):
     rs, ts, out, ckpt = (str(tmp_path / n) for n in ("r", "t", "out", "ckpt"))
-    _arrive(ratings, rs, 2)
-    _arrive(tags, ts, 2)
-    jobs.update_daily_interactions(spark, rs, ts, out, ckpt, late_days=400, files_per_trigger=1)
-    got = spark_rows(jobs.daily_interactions(spark, out))
-    want = spark_rows(act.daily_interactions(act.interaction_log(ratings, tags)))
-    assert_same(got, want)
+    day = 86_400
+    for when in (500, 100):
+        spark.createDataFrame([(1, 7, 4.0, when * day)], jobs.RATINGS_SCHEMA).write.mode("append").parquet(rs)
+        spark.createDataFrame([], jobs.TAGS_SCHEMA).write.mode("append").parquet(ts)
+        jobs.update_daily_interactions(spark, rs, ts, out, ckpt)
+    assert sorted(tuple(r) for r in jobs.daily_interactions(spark, out).collect()) == [(7, "1970_04_11", 1), (7, "1971_05_16", 1)]

@@ -101,17 +101,25 @@ def test_repeated_experiment_laws(spark, sf0001):
     assert spark.read.parquet(f"{result.folder}/report/run_report").count() == 3
 
 
-def test_rerun_into_used_folder_starts_a_new_log(spark, sf0001):
-    root = work_dir(spark, "shared_experiments")
-    first = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1), output_folder=root)
-    again = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=1), output_folder=root)
-    assert [(r["run"]) for r in again.records.collect()] == [0]
-    assert first.log_path == again.log_path and first.folder != again.folder
-    ids = md.read_run_log(spark, first.log_path).select("experiment_id", "run").collect()
-    assert sorted((r["experiment_id"], r["run"]) for r in ids) == [(0, 0), (1, 0)]
-    for result, expected in ((first, 0), (again, 1)):
-        report = spark.read.parquet(f"{result.folder}/report/run_report").collect()
-        assert [r["experiment_id"] for r in report] == [expected]
+def test_a_stopped_experiment_fits_only_the_missing_runs(spark, sf0001):
+    folder = work_dir(spark, "stopped_experiment")
+    first = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=3), runs=[0], folder=folder)
+    logged = first.records.collect()
+    assert [r["run"] for r in logged] == [0]
+    rest = md.run_experiment(spark, sf0001, md.ExperimentOptions(runs=3), folder=folder)
+    assert {run for run, _ in rest.models} == {1, 2}
+    assert sorted(r["run"] for r in rest.records.collect()) == [0, 1, 2]
+    assert [r for r in rest.records.collect() if r["run"] == 0] == logged
+    assert rest.prepared.cached.count() == rest.prepared.table.count()
+
+
+def test_registered_tree_jobs_keep_their_laws(spark, sf0001):
+    scores = md.cross_validation(spark, sf0001).collect()
+    assert sorted((r["fold"], r["role"]) for r in scores) == [(k, role) for k in range(5) for role in ("train", "validation")]
+    (run,) = md.tree_experiment_run(spark, sf0001).collect()
+    by_fold = {r["fold"]: r["accuracy"] for r in scores if r["role"] == "validation"}
+    assert run["validation_acc"] == pytest.approx([by_fold[k] for k in range(5)])
+    assert sorted(r["run"] for r in md.repeated_tree_experiment(spark, sf0001).collect()) == list(range(10))
 
 
 def test_experiment_report_writes_its_tables(spark, sf0001, tmp_path):
