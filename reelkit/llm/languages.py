@@ -22,7 +22,7 @@ ORDER = 3
 #: Contexts seen less often are left to their shorter ones.
 LEAST_SEEN = 3
 #: Training sample per language: about so many documents, and so many bytes of each.
-SAMPLE_DOCS, SAMPLE_BYTES = 400, 4000
+SAMPLE_DOCS, SAMPLE_BYTES = 400, 1500
 UNKNOWN = "und"
 
 
@@ -80,16 +80,20 @@ def learn(samples: dict[str, list[bytes]]) -> ByteContexts:
 
     uniform = np.full(size, 1 / 256)
     uniform[0] = 1 - len(seen) / 256
-    chance = np.tile(uniform, (1, n, 1))  # context, language, symbol
+    chance = np.tile(uniform.astype(np.float32), (1, n, 1))  # context, language, symbol
 
     def coded(context: np.ndarray, parents: np.ndarray) -> np.ndarray:
-        counts = np.zeros((len(parents), n, size))
-        np.add.at(counts, (context, lang_, symbol_), 1)
-        total, kinds = counts.sum(axis=2, keepdims=True), (counts > 0).sum(axis=2, keepdims=True)
-        shorter = chance[parents]
-        rest = np.where(counts > 0, 0, shorter)
-        escape = kinds / np.maximum(total + kinds, 1) / np.maximum(rest.sum(axis=2, keepdims=True), 1e-12)
-        return np.where(total == 0, shorter, np.where(counts > 0, counts / np.maximum(total + kinds, 1), escape * rest))
+        keys = np.sort((context * n + lang_) * size + symbol_)
+        out = np.empty((len(parents), n, size), np.float32)
+        for a in range(0, len(parents), 512):
+            shorter = chance[parents[a : a + 512]].astype(np.float64)
+            low, high = np.searchsorted(keys, [a * n * size, (a + len(shorter)) * n * size])
+            counts = np.bincount(keys[low:high] - a * n * size, minlength=shorter.size).reshape(shorter.shape)
+            total, kinds = counts.sum(axis=2, keepdims=True), (counts > 0).sum(axis=2, keepdims=True)
+            rest = np.where(counts > 0, 0, shorter)
+            escape = kinds / np.maximum(total + kinds, 1) / np.maximum(rest.sum(axis=2, keepdims=True), 1e-12)
+            out[a : a + 512] = np.where(total == 0, shorter, np.where(counts > 0, counts / np.maximum(total + kinds, 1), escape * rest))
+        return out
 
     lang_, symbol_ = lang, symbol
     chance = coded(np.zeros(len(at), np.int64), np.zeros(1, np.int64))
@@ -108,9 +112,9 @@ def learn(samples: dict[str, list[bytes]]) -> ByteContexts:
         context = table[key]
         growing[np.flatnonzero(growing)[~lasting]] = False
         longer.append(table)
-    bits = -np.log2(np.maximum(chance, 1e-300))
-    bits[:, :, 0] += np.log2(max(256 - len(seen), 1))  # which of the unseen bytes it is
-    return ByteContexts(languages, symbols, longer, bits.transpose(0, 2, 1).reshape(-1, n).astype(np.float32))
+    bits = -np.log2(np.maximum(chance, np.float32(1e-30)))
+    bits[:, :, 0] += np.float32(np.log2(max(256 - len(seen), 1)))  # which of the unseen bytes it is
+    return ByteContexts(languages, symbols, longer, bits.transpose(0, 2, 1).reshape(-1, n))
 
 
 def train(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> ByteContexts:
