@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.groups import binaries
+from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.llm.rolling import batches_of_texts, mix, shingles, words
 from reelkit.session import ensure_checkpoint_dir
 
@@ -151,6 +151,7 @@ def benchmark_leaks(
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    use_text_batches(spark)
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text")).where("item is not null")
     seeds, items = _seeds(items), _word_hashes(items)
     reach = items.agg(F.max("n_words")).first()[0] or 0

@@ -19,11 +19,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.llm.groups import use_text_batches
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Byte b is written as the character 256 + b: no white space, nothing that sentencepiece treats specially.
 AS_CHARACTER = {b: 256 + b for b in range(256)}
 #: Pre-tokens remembered per task before the memory starts anew, and the longest of them in characters.
-REMEMBERED, LONGEST = 400_000, 64
+REMEMBERED, LONGEST = 200_000, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -93,6 +95,7 @@ class ByteBpe:
     """Column functions that encode texts by a rank file and decode ids."""
 
     def __init__(self, spark: SparkSession, path: str, split: str = SPLIT) -> None:
+        use_text_batches(spark)
         ranks = read_ranks(path)
         self.shared = spark.sparkContext.broadcast((sentencepiece_model(ranks), tuple(ranks.items())))
         self.split = split

@@ -6,6 +6,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+
+#: Texts handed to a Python task at once.
+ROWS_PER_BATCH = 1000
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches from rows by the ten thousand, made for numbers, to a size fit for texts."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_BATCH:
+        spark.conf.set(key, ROWS_PER_BATCH)
 
 
 def binaries(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

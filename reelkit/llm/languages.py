@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.llm.groups import use_text_batches
 from reelkit.llm.rolling import batches_of_texts
 
 ORDER = 3
@@ -139,6 +140,7 @@ def identify(spark: SparkSession, model: ByteContexts, text: Column) -> Column:
 
     Null texts and those without a letter give ``und`` and score 0.
     """
+    use_text_batches(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, bits_per_byte double")

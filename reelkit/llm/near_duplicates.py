@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.components import connected_components
-from reelkit.llm.groups import binaries, borders, whole_groups
+from reelkit.llm.groups import binaries, borders, use_text_batches, whole_groups
 from reelkit.llm.rolling import batches_of_texts, mix, shingles, words
 from reelkit.session import ensure_checkpoint_dir, work_dir
 
@@ -195,6 +195,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    use_text_batches(spark)
     path = work_dir(spark, "near_duplicates")
     sketches(docs.where(F.col(id_col).isNotNull()), id_col, text_col, size, percent / 100).write.parquet(path)
     sketched = spark.read.parquet(path)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.groups import binaries
+from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.session import ensure_checkpoint_dir
 
 #: Shorter lines (headings, table cells, single words) repeat by nature and stay.
@@ -76,6 +76,7 @@ def remove_repeated_lines(
     rows that repeat an id hold the same text and are treated alike.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    use_text_batches(docs.sparkSession)
     rank = F.coalesce(F.col(rank_col or id_col).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), rank.alias("rank"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     units = _digests(rows, separator.encode(), least_words)

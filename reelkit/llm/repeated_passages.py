@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.groups import binaries, borders, whole_groups
+from reelkit.llm.groups import binaries, borders, use_text_batches, whole_groups
 from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
 from reelkit.llm.suffix_sort import sort_suffixes
 from reelkit.session import ensure_checkpoint_dir
@@ -263,6 +263,7 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM}")
     ensure_checkpoint_dir(docs.sparkSession)
+    use_text_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest"))
     first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.groups import binaries
+from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.llm.rolling import batches_of_texts, powers, prefix_hashes
 from reelkit.session import ensure_checkpoint_dir
 
@@ -81,6 +81,7 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
+    use_text_batches(spark)
     labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
     share = SAMPLE_DOCS / max(labels.count(), 1)
     drawn = labels.where(F.pmod(F.xxhash64("id", F.lit("toxicity sample")), F.lit(1_000_000)) < share * 1_000_000)
@@ -120,6 +121,7 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
 
 def toxicity_score(spark: SparkSession, weights: np.ndarray, intercept: float, text: Column) -> Column:
     """Probability of label 1 for each whole text; null scores like an empty text."""
+    use_text_batches(spark)
     shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
