@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from reelkit.llm.groups import binaries, borders, use_text_batches, whole_groups
 from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
 from reelkit.llm.suffix_sort import sort_suffixes
-from reelkit.session import ensure_checkpoint_dir
+from reelkit.session import ensure_checkpoint_dir, work_dir
 
 GRAM = 24
 #: Anchors with more places than this have their windows compared by digest, spread over tasks.
@@ -265,11 +265,14 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     ensure_checkpoint_dir(docs.sparkSession)
     use_text_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
-    named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest"))
+    named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest")).checkpoint()
     first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     copies = named.join(first, "digest").where("id > first").select("id").distinct().checkpoint()
 
-    places = _anchors(rows, width)
+    # Written once: both the counts and the join below read the places, and hashing costs more.
+    path = work_dir(rows.sparkSession, "repeated_passages")
+    _anchors(rows, width).write.parquet(path)
+    places = rows.sparkSession.read.parquet(path)
     repeated = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     is_frequent = F.col("n") > FREQUENT
     grams = places.join(repeated, "gram").join(copies, "id", "left_anti").groupBy("id").agg(
