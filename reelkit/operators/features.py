@@ -26,6 +26,7 @@ from reelkit.functions.time import epoch_day
 from reelkit.operators import activity as act
 from reelkit.operators import binning, genres, labels
 from reelkit.operators import tags as tg
+from reelkit.operators.ranking import global_row_number
 from reelkit.session import ensure_checkpoint_dir
 
 CLIP_BOUND = 1e11
@@ -200,19 +201,29 @@ def assemble(ft: DataFrame, names: list[str], output: str = "vector") -> DataFra
     return ft.withColumn(output, array_to_vector(feature_values(ft, names)))
 
 
-def feature_matrix(ft: DataFrame, names: list[str]) -> DataFrame:
-    """Long form ``movie_id, feature_index, feature, value, label``; non-zero values only."""
-    index = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(n).alias("n")) for i, n in enumerate(names)])
+def feature_matrix(ft: DataFrame) -> DataFrame:
+    """Long form ``movie_id, feature_index, feature, value, label``; non-zero values only.
+
+    Indices follow the order of :func:`feature_names`, but the vocabulary stays distributed:
+    the map entries are numbered by a join, so neither the plan nor the driver grows with it.
+    """
+    ensure_checkpoint_dir(ft.sparkSession)
+    scalar = numeric_feature_columns(ft)
+    own = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("value")) for c in scalar])
+    entries = ft.select("movie_id", "label", F.inline(F.concat(F.map_entries("features"), own))).checkpoint()
+
+    name = F.col("key")
+    block = F.when(name.startswith(TERM_PREFIX), 0).when(name.startswith(HASH_PREFIX), 1).otherwise(2)
+    bucket = F.when(name.startswith(HASH_PREFIX), F.substring_index(name, "_", -1).cast("int"))
+    vocabulary = global_row_number(entries.where(~name.isin(scalar)).select("key").distinct(), [block, bucket, name])
+    head = int("tag_count" in scalar)
+    place = F.col("position") + head
+    size = F.coalesce(vocabulary.agg(F.count(F.lit(1))).scalar(), F.lit(0))
+    for i, column in enumerate(scalar):
+        place = F.when(name == column, F.lit(0) if column == "tag_count" else size + i).otherwise(place)
     return (
-        ft.select("movie_id", "label", F.arrays_zip(index.alias("meta"), feature_values(ft, names).alias("v")).alias("z"))
-        .select("movie_id", "label", F.explode("z").alias("e"))
-        .select(
-            "movie_id",
-            F.col("e.meta.i").cast("int").alias("feature_index"),
-            F.col("e.meta.n").alias("feature"),
-            F.col("e.v").alias("value"),
-            "label",
-        )
+        entries.join(vocabulary, "key", "left")
+        .select("movie_id", place.cast("int").alias("feature_index"), name.alias("feature"), clip_value(F.col("value")).alias("value"), "label")
         .where(F.col("value") != 0)
     )
 

@@ -9,7 +9,7 @@ from reelkit.functions.text import is_null_like, normalize_category, tokens
 from reelkit.operators import genres as gn
 from reelkit.operators import labels as lb
 from reelkit.operators import tags as tg
-from reelkit.operators.ranking import dense_index
+from reelkit.session import ensure_checkpoint_dir
 from reelkit.sources import tables
 
 
@@ -65,9 +65,9 @@ def movie_genre_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Genre token counts per labelled movie with the token's index in the labelled vocabulary."""
     labelled = lb.labelled_movies(tables.movies(spark, data_dir), tables.ratings(spark, data_dir))
-    counts = gn.genre_counts(labelled)
-    vocab = dense_index(counts, "token")
-    return counts.join(vocab, "token").select("movie_id", "token", "n", "feature_index")
+    ensure_checkpoint_dir(spark)
+    counts = gn.genre_counts(labelled).checkpoint()  # read for the vocabulary and for the result
+    return tg.with_feature_index(counts).select("movie_id", "token", "n", "feature_index")
 
 
 def genre_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,57 +82,59 @@ def genre_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_counts(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
-    """Row counts of each input and stage of the feature build in one row."""
+    """Row counts of each input and stage of the feature build in one row.
+
+    Each table is read once: movies and ratings as counts per movie id, tags as counts per tag.
+    """
     movies, ratings, tags = tables.load_dataset(spark, data_dir)
-    norm = tg.normalized_tag_events(tags)
-    top = tg.top_tags(tg.tag_frequency(norm), top_n)
-    kept = tg.keep_top_tag_events(norm, top).where(F.col("movie_id").isNotNull())
-    labelled = lb.catalogue(movies).join(lb.usable_ratings(ratings).select("movie_id").distinct(), "movie_id", "left_semi")
+    ensure_checkpoint_dir(spark)
     rows = F.count(F.lit(1))
-    return spark.range(1).select(
-        movies.agg(rows).scalar().alias("catalogue_rows"),
-        movies.agg(F.count_distinct("movie_id")).scalar().alias("catalogue_movies"),
-        labelled.agg(rows).scalar().alias("labelled_movies"),
-        ratings.agg(rows).scalar().alias("rating_rows"),
-        tags.agg(rows).scalar().alias("tag_rows"),
-        kept.agg(rows).scalar().alias("kept_tag_rows"),
-        kept.agg(F.count_distinct("tag")).scalar().alias("kept_tags"),
+    listed = movies.groupBy("movie_id").agg(rows.alias("listed"))
+    usable = F.col("rating").isNotNull() & ~F.isnan("rating")
+    rated = ratings.groupBy("movie_id").agg(rows.alias("rated"), F.count_if(usable).alias("usable"))
+    catalogued = F.col("movie_id").isNotNull() & F.col("listed").isNotNull()
+    counts = listed.join(rated, "movie_id", "full").agg(
+        F.coalesce(F.sum("listed"), F.lit(0)).alias("catalogue_rows"),
+        F.count_if(catalogued).alias("catalogue_movies"),
+        F.count_if(catalogued & (F.col("usable") > 0)).alias("labelled_movies"),
+        F.coalesce(F.sum("rated"), F.lit(0)).alias("rating_rows"),
+    )
+    per_tag = tg.normalized_tag_events(tags).groupBy("tag").agg(rows.alias("rows"), F.count("movie_id").alias("events")).checkpoint()
+    top = tg.top_tags(per_tag, top_n)
+    return counts.select(
+        "*",
+        F.coalesce(per_tag.agg(F.sum("rows")).scalar(), F.lit(0)).alias("tag_rows"),
+        F.coalesce(top.agg(F.sum("events")).scalar(), F.lit(0)).alias("kept_tag_rows"),
+        top.agg(F.count_if(F.col("events") > 0)).scalar().alias("kept_tags"),
     )
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each input breaking its expectations, one row per (table, check), zeros kept.
 
-    Event checks are first counted per ``movie_id`` (a partial aggregate, so a movie
-    holding a large share of the rows costs one counter per task), and only those
-    per-movie counts are joined to the catalogue ids to find uncatalogued movies.
-    Repeated rows are rows minus distinct rows, nulls comparing equal.
+    Each event table is read once and reduced to its distinct rows with their number, then
+    to counts per ``movie_id``; only those are joined to the catalogue ids to find
+    uncatalogued movies.  Both steps aggregate partially, so a movie holding a large share
+    of the rows costs one counter per task.  Repeated rows are rows minus distinct rows,
+    nulls comparing equal.
     """
     movies, ratings, tags = tables.load_dataset(spark, data_dir)
     known = movies.select("movie_id").where(F.col("movie_id").isNotNull()).distinct().withColumn("__known", F.lit(True))
-
-    def repeated(df: DataFrame):
-        return (
-            df.groupBy(*df.columns)
-            .agg(F.count(F.lit(1)).alias("__c"))
-            .agg(F.coalesce(F.sum("__c") - F.count(F.lit(1)), F.lit(0)))
-            .scalar()
-            .alias("repeated_row")
-        )
+    zero = F.lit(0)
 
     def events_checks(df: DataFrame, checks: dict) -> DataFrame:
-        per_movie = df.groupBy("movie_id").agg(
-            F.count(F.lit(1)).alias("__rows"),
-            F.count_if(F.col("ts").isNull()).alias("null_ts"),
-            *[F.count_if(cond).alias(name) for name, cond in checks.items()],
+        checks = {"null_ts": F.col("ts").isNull(), **checks}
+        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+        per_movie = distinct.groupBy("movie_id").agg(
+            F.sum("__n").alias("__rows"),
+            F.sum(F.col("__n") - 1).alias("repeated_row"),
+            *[F.sum(F.when(cond, F.col("__n"))).alias(name) for name, cond in checks.items()],
         )
-        flagged = per_movie.join(known, "movie_id", "left")
-        return flagged.agg(
-            F.coalesce(F.sum(F.when(F.col("movie_id").isNull(), F.col("__rows"))), F.lit(0)).alias("null_movie_id"),
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("null_ts", *checks)],
-            F.coalesce(
-                F.sum(F.when(F.col("movie_id").isNotNull() & F.col("__known").isNull(), F.col("__rows"))), F.lit(0)
-            ).alias("uncatalogued_movie"),
+        no_id, unknown = F.col("movie_id").isNull(), F.col("movie_id").isNotNull() & F.col("__known").isNull()
+        return per_movie.join(known, "movie_id", "left").agg(
+            F.coalesce(F.sum(F.when(no_id, F.col("__rows"))), zero).alias("null_movie_id"),
+            F.coalesce(F.sum(F.when(unknown, F.col("__rows"))), zero).alias("uncatalogued_movie"),
+            *[F.coalesce(F.sum(name), zero).alias(name) for name in (*checks, "repeated_row")],
         )
 
     usable = F.col("rating").isNotNull() & ~F.isnan("rating")
@@ -140,14 +142,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "missing_rating": ~usable,
         "rating_out_of_range": usable & ((F.col("rating") < 0.5) | (F.col("rating") > 5.0)),
     }
-    tag_checks = {"null_tag": is_null_like(F.col("tag"))}
     m = movies.agg(
         (F.count(F.lit(1)) - F.count_distinct("movie_id")).alias("repeated_movie_id"),
         F.count_if(F.col("title").isNull()).alias("null_title"),
         F.count_if(is_null_like(F.col("genres"))).alias("null_genres"),
     )
-    r = events_checks(ratings, rating_checks).select("*", repeated(ratings))
-    t = events_checks(tags, tag_checks).select("*", repeated(tags))
 
     def long(df: DataFrame, table: str) -> DataFrame:
         pairs = ", ".join(f"'{c}', `{c}`" for c in df.columns)
@@ -155,14 +154,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(table).alias("table"), "check", F.col("rows").cast("bigint").alias("rows")
         )
 
+    r = events_checks(ratings, rating_checks)
+    t = events_checks(tags, {"null_tag": is_null_like(F.col("tag"))})
     return long(m, "movies").unionByName(long(r, "ratings")).unionByName(long(t, "tags"))
 
 
-def normalized_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct raw tag text with its normalised tag and row count."""
-    return tg.normalized_tags(tables.tags(spark, data_dir))
-
-
 __all__ = [
     "dataset_counts",
     "genre_count_vectors",
@@ -173,6 +169,5 @@ __all__ = [
     "movie_genre_tokens",
     "movie_mean_rating",
     "normalized_genres",
-    "normalized_tags",
     "uncatalogued_rated_movies",
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.operators import tags as tg
+from reelkit.session import ensure_checkpoint_dir
 from reelkit.sources import tables
 
 TOP_N = 10
@@ -65,7 +66,8 @@ def movie_tag_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every movie's normalised tags (no pruning), with vocabulary index."""
-    counts = tg.token_counts(tg.movie_tag_pairs(_norm(spark, data_dir)))
+    ensure_checkpoint_dir(spark)
+    counts = tg.token_counts(tg.movie_tag_pairs(_norm(spark, data_dir))).checkpoint()  # read twice below
     return tg.with_feature_index(counts).select("movie_id", "token", "n", "feature_index")
 
 
@@ -74,18 +76,24 @@ def tag_hash_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.hash_vectors(tg.token_counts(tg.movie_tag_pairs(_norm(spark, data_dir))))
 
 
+def _kept_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Kept events per movie and tag, and per movie, from one pass over the tag events."""
+    ensure_checkpoint_dir(spark)
+    pairs = tg.movie_tag_pairs(_norm(spark, data_dir)).checkpoint()
+    kept = tg.keep_top_tag_events(pairs, tg.top_tags(pairs.groupBy("tag").agg(F.sum("n").alias("events")), TOP_N))
+    return kept, kept.groupBy("movie_id").agg(F.sum("n").alias("tag_count"))
+
+
 def tag_features_counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept-tag token counts per movie with the movie's kept-event count."""
-    kept = _kept(spark, data_dir)
-    counts = tg.token_counts(tg.movie_tag_pairs(kept))
-    return counts.join(tg.movie_tag_count(kept), "movie_id").select("movie_id", "token", "n", "tag_count")
+    pairs, tag_count = _kept_pairs(spark, data_dir)
+    return tg.token_counts(pairs).join(tag_count, "movie_id").select("movie_id", "token", "n", "tag_count")
 
 
 def tag_features_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed kept-tag tokens per movie with the movie's kept-event count."""
-    kept = _kept(spark, data_dir)
-    vec = tg.hash_vectors(tg.token_counts(tg.movie_tag_pairs(kept)))
-    return vec.join(tg.movie_tag_count(kept), "movie_id").select("movie_id", "bucket", "value", "tag_count")
+    pairs, tag_count = _kept_pairs(spark, data_dir)
+    return tg.hash_vectors(tg.token_counts(pairs)).join(tag_count, "movie_id").select("movie_id", "bucket", "value", "tag_count")
 
 
 def approx_top_tags(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
