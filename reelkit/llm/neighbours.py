@@ -108,12 +108,15 @@ def build_graph(points: np.ndarray, seed: int = 5) -> tuple[np.ndarray, int]:
             named = target[cut[:-1]]
             back = np.full((len(named), width), -1)
             back[np.repeat(np.arange(len(named)), np.diff(cut)), np.arange(len(target)) - np.repeat(cut[:-1], np.diff(cut))] = source
-            for part in np.array_split(np.arange(len(named)), max(1, len(named) * (width + DEGREE) // 40_000)):
-                edges[named[part]] = prune(points, named[part], np.concatenate([edges[named[part]], back[part]], axis=1), alpha, DEGREE)
+            # Those with a like number of new links go together, so that a hub widens only its own part.
+            size = np.diff(cut)
+            for part in np.array_split(np.argsort(size, kind="stable"), max(1, -(-len(named) // 512))):
+                links = back[part, : size[part].max(initial=0)]
+                edges[named[part]] = prune(points, named[part], np.concatenate([edges[named[part]], links], axis=1), alpha, DEGREE)
     return edges, start
 
 
-def _indexed(vectors: DataFrame) -> DataFrame:
+def _indexed(vectors: DataFrame, shards: int) -> DataFrame:
     """One row per shard: packed ids, vectors and edges."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +132,8 @@ def _indexed(vectors: DataFrame) -> DataFrame:
                 packed = [ids.astype(np.int64).tobytes(), exact.tobytes(), edges.astype(np.int32).tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([shards[a]]), pa.array([start]), *[pa.array([x], pa.binary()) for x in packed]], ["shard", "start", "ids", "vectors", "edges"])
 
-    rows = vectors.select("shard", "id", "vector").repartition("shard").sortWithinPartitions("shard", "id")
+    # A fixed number of partitions: merged by their few bytes, shards would queue in one task.
+    rows = vectors.select("shard", "id", "vector").repartition(4 * shards, "shard").sortWithinPartitions("shard", "id")
     return rows.mapInArrow(run, "shard long, start long, ids binary, vectors binary, edges binary")
 
 
@@ -196,7 +200,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, *, i
     members = members.select("same", F.col("id").alias("vec_id"), F.min("id").over(Window.partitionBy("same")).alias("id")).checkpoint()
     single = candidates.join(members.where("id = vec_id").select("id"), "id", "left_semi").dropDuplicates(["id"])
     shards = -(-members.select("id").distinct().count() // SHARD)
-    index = _indexed(single.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))).checkpoint()
+    index = _indexed(single.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))), shards).checkpoint()
 
     asked = usable(queries).where(F.size("vector") == sizes["size"]).dropDuplicates(["id"])
     blocks = -(-max(asked.count(), 1) // QUERIES)

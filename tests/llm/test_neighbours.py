@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from reelkit.llm.neighbours import embedding_neighbours, nearest_neighbours
+from reelkit.llm.neighbours import beam_search, build_graph, embedding_neighbours, nearest_neighbours
 
 
 def brute_force(ids, vectors, query, k):
@@ -40,3 +41,11 @@ def test_copies_odd_vectors_and_few_candidates(spark):
     few = vectors.where("vec_id in (0, 50)")
     assert [tuple(r) for r in nearest_neighbours(few, few, 5).orderBy("query_id").collect()] == [(0, 1, 50, 3.0), (50, 1, 0, 3.0)]
     assert nearest_neighbours(vectors.limit(0), vectors, 5).collect() == []
+
+
+@pytest.mark.parametrize("n", [1, 2, 30])
+def test_small_graphs_reach_every_point(n):
+    points = np.random.default_rng(3).normal(size=(n, 4)).astype(np.float32)
+    edges, start = build_graph(points)
+    place, away = beam_search(points, edges, start, points, n, spread=1)
+    assert np.isfinite(away).all() and (np.sort(place, axis=1) == np.arange(n)).all()
