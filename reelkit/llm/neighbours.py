@@ -18,7 +18,7 @@ from reelkit.llm.groups import borders, whole_groups
 from reelkit.session import ensure_checkpoint_dir
 
 #: Vectors per shard, edges per vector, relaxation of pruning, beams for building and for queries.
-SHARD, DEGREE, ALPHA, BUILD_BEAM, QUERY_BEAM = 8_000, 24, 1.2, 40, 400
+SHARD, DEGREE, ALPHA, BUILD_BEAM, QUERY_BEAM = 8_000, 24, 1.2, 40, 200
 #: Queries that one task looks up together.
 QUERIES = 4_096
 
