@@ -132,8 +132,8 @@ def _indexed(vectors: DataFrame, shards: int) -> DataFrame:
                 packed = [ids.astype(np.int64).tobytes(), exact.tobytes(), edges.astype(np.int32).tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([shards[a]]), pa.array([start]), *[pa.array([x], pa.binary()) for x in packed]], ["shard", "start", "ids", "vectors", "edges"])
 
-    # A fixed number of partitions: merged by their few bytes, shards would queue in one task.
-    rows = vectors.select("shard", "id", "vector").repartition(4 * shards, "shard").sortWithinPartitions("shard", "id")
+    # One task a shard: hashed or merged by their few bytes, several would queue in one.
+    rows = vectors.select("shard", "id", "vector").repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "id")
     return rows.mapInArrow(run, "shard long, start long, ids binary, vectors binary, edges binary")
 
 
