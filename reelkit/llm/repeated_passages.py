@@ -272,10 +272,11 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     # Written once: both the counts and the join below read the places, and hashing costs more.
     path = work_dir(rows.sparkSession, "repeated_passages")
     _anchors(rows, width).write.parquet(path)
-    places = rows.sparkSession.read.parquet(path)
+    # A copy goes whole, so its strings need not count as repeats of the first text's.
+    places = rows.sparkSession.read.parquet(path).join(copies, "id", "left_anti")
     repeated = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
     is_frequent = F.col("n") > FREQUENT
-    grams = places.join(repeated, "gram").join(copies, "id", "left_anti").groupBy("id").agg(
+    grams = places.join(repeated, "gram").groupBy("id").agg(
         F.collect_set(F.when(~is_frequent, F.col("gram"))).alias("rare"), F.collect_set(F.when(is_frequent, F.col("gram"))).alias("frequent")
     ).checkpoint()
     found = _contexts(rows.join(grams, "id").select("id", "text", "rare", "frequent"), width)
