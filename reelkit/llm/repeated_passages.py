@@ -148,10 +148,11 @@ class Listed:
         return np.isin(self._keys(row, value), self._keys(self.rows[a:b], self.values[a:b]))
 
 
-def earliest_windows(contexts: list[bytes], anchor: np.ndarray, group: np.ndarray, place: np.ndarray, width: int) -> np.ndarray:
+def earliest_windows(contexts: list[bytes], anchor: np.ndarray, group: np.ndarray, width: int) -> np.ndarray:
     """Flags, context after context, whether each window is the earliest of its equals in the group.
 
-    ``anchor`` is the shared string's place in each context, ``place`` the contexts' order.
+    ``anchor`` is the shared string's place in each context.  Each group's contexts come together,
+    the earliest first.
     """
     size = np.array([len(c) for c in contexts])
     begin = np.cumsum(size) - size
@@ -174,7 +175,6 @@ def earliest_windows(contexts: list[bytes], anchor: np.ndarray, group: np.ndarra
             own[order] = np.cumsum(new)
             classes.append(own)
         chosen = np.flatnonzero(use)
-        chosen = chosen[np.argsort(place[chosen], kind="stable")]
         _, first = np.unique((classes[0] * n + classes[1])[chosen], return_index=True)
         chosen = chosen[first]
         flags[flag_at[chosen] + anchor[chosen] - back] = True
@@ -186,18 +186,20 @@ def _kept(contexts: DataFrame, width: int) -> DataFrame:
     schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, ["key"], 2 << 20):
+        for table in whole_groups(batches, ["key"], 1 << 20):
             key, side, ids, start = (table.column(k).to_numpy() for k in ("key", "side", "id", "start"))
-            single = np.asarray(table.column("context").is_null())
-            yield _batch(schema, ids[single], start[single], np.ones(int(single.sum()), np.int64))
-            rows = np.flatnonzero(~single)
+            # Single windows, and contexts without another one around their anchor, have no earlier equal.
+            length = pc.fill_null(pc.binary_length(table.column("context")), width).to_numpy().astype(np.int64)
+            cut = borders(key)
+            single = np.asarray(table.column("context").is_null()) | np.repeat(np.diff(cut) == 1, np.diff(cut))
+            yield _batch(schema, ids[single], start[single], length[single] - width + 1)
+            rows = np.lexsort((start, ids, key))
+            rows = rows[~single[rows]]
             if not len(rows):
                 continue
             texts = table.column("context").take(pa.array(rows)).to_pylist()
             key, side, ids, start = key[rows], side[rows], ids[rows], start[rows]
-            place = np.empty(len(rows), np.int64)
-            place[np.lexsort((start, ids))] = np.arange(len(rows))
-            flags = earliest_windows(texts, side, key, place, width)
+            flags = earliest_windows(texts, side, key, width)
             count = np.array([len(t) for t in texts]) - width + 1
             owner = np.repeat(np.arange(len(rows)), count)
             cut = borders(owner, flags)
