@@ -12,6 +12,8 @@ no more than its distinct tags.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,6 +75,22 @@ def keep_top_tag_events(norm_tags: DataFrame, top: DataFrame) -> DataFrame:
     return norm_tags.join(top.select("tag"), "tag", "left_semi")
 
 
+def tag_coverage(norm_tags: DataFrame, labelled: DataFrame, settings: Sequence[int]) -> DataFrame:
+    """Per number of kept tags: how many ``labelled`` movies have an event of a kept tag.
+
+    Each movie is counted by its best-ranked tag, so all settings come from one pass.
+    """
+    top = top_tags(tag_frequency(norm_tags), max(settings))
+    best = norm_tags.join(top.select("tag", "rank"), "tag").groupBy("movie_id").agg(F.min("rank").alias("best"))
+    counts = labelled.select("movie_id").distinct().join(best, "movie_id", "left").agg(
+        F.count(F.lit(1)).alias("labelled_movies"),
+        F.array(*[F.struct(F.lit(n).alias("top_n"), F.count_if(F.col("best") <= n).alias("covered_movies")) for n in settings]).alias("covered"),
+    )
+    return counts.select("labelled_movies", F.inline("covered")).select(
+        "top_n", "labelled_movies", "covered_movies", F.try_divide("covered_movies", "labelled_movies").alias("share")
+    )
+
+
 def movie_tag_pairs(norm_tags: DataFrame) -> DataFrame:
     """``movie_id, tag, n``: events per movie and normalised tag, movie id present."""
     return (

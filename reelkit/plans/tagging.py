@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelkit.operators import labels
 from reelkit.operators import tags as tg
 from reelkit.session import ensure_checkpoint_dir
 from reelkit.sources import tables
@@ -38,6 +39,13 @@ def tag_cumulative_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return tg.tag_cumulative_share(_top(tg.normalized_tag_events(raw)), raw)
 
 
+def tag_feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled movies that the 5, 10, 20 and 50 most frequent tags reach."""
+    rated = labels.usable_ratings(tables.ratings(spark, data_dir)).select("movie_id")
+    labelled = labels.catalogue(tables.movies(spark, data_dir)).join(rated, "movie_id", "left_semi")
+    return tg.tag_coverage(_norm(spark, data_dir), labelled, (5, 10, 20, 50))
+
+
 def top_tag_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag row whose normalised tag is in the top ten, with the normalised tag."""
     norm = _norm(spark, data_dir)
