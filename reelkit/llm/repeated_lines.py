@@ -12,12 +12,9 @@ from pyspark.sql import functions as F
 from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.session import ensure_checkpoint_dir
 
-#: Shorter lines (headings, table cells, single words) repeat by nature and stay.
-LEAST_WORDS = 8
 
-
-def _digests(docs: DataFrame, separator: bytes, least_words: int) -> DataFrame:
-    """A digest per unit of enough words, after lower-casing and squeezing white space."""
+def _digests(docs: DataFrame, separator: bytes) -> DataFrame:
+    """A digest per unit that is not blank, after lower-casing and squeezing white space."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -25,7 +22,7 @@ def _digests(docs: DataFrame, separator: bytes, least_words: int) -> DataFrame:
             for id_, rank, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), binaries(batch.column(2))):
                 for unit, line in enumerate(text.split(separator)):
                     words = line.decode().lower().split()
-                    if len(words) >= least_words:
+                    if words:
                         ids.append(id_)
                         ranks.append(rank)
                         units.append(unit)
@@ -65,13 +62,13 @@ def _without(docs: DataFrame, separator: bytes) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rank_col: str | None = None, separator: str = "\n", least_words: int = LEAST_WORDS
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rank_col: str | None = None, separator: str = "\n"
 ) -> DataFrame:
     """Remove repeated lines, or paragraphs with ``separator="\\n\\n"``.
 
-    Units are equal if their lower-cased words are.  The occurrence of lowest ``rank_col`` (a
-    whole number; default: the id; null ranks last), then lowest id, then highest up in its text
-    stays.  Returns ``doc_id, n_units, n_removed, removed, text``, where ``removed`` has the spans
+    Units are equal if their lower-cased words are; blank ones stay.  The occurrence of lowest
+    ``rank_col`` (a whole number; default: the id; null ranks last), then lowest id, then highest up
+    in its text stays.  Returns ``doc_id, n_units, n_removed, removed, text``, where ``removed`` has the spans
     in bytes of the original.  A null text counts as empty.  Rows without an id are left out;
     rows that repeat an id hold the same text and are treated alike.
     """
@@ -79,7 +76,7 @@ def remove_repeated_lines(
     use_text_batches(docs.sparkSession)
     rank = F.coalesce(F.col(rank_col or id_col).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), rank.alias("rank"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
-    units = _digests(rows, separator.encode(), least_words)
+    units = _digests(rows, separator.encode())
     place = F.struct("rank", "id", "unit")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last").checkpoint()
     gone = units.join(first, "digest").where(place != F.col("first")).groupBy("id").agg(F.collect_set("unit").alias("units"))

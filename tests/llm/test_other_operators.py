@@ -25,7 +25,7 @@ def test_repeated_lines(spark):
         kept, spans, at = [], [], 0
         for line in (text or "").split("\n"):
             key, size = line.lower(), len(line.encode())
-            if len(line.split()) >= 8 and key in seen:
+            if line.split() and key in seen:
                 spans.append((at, at + size))
             else:
                 kept.append(line)
@@ -40,6 +40,11 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.n_removed for r in remove_repeated_lines(ranked, rank_col="age").collect()} == {1: 1, 2: 0, 3: 1}
 
 
+def test_short_lines_and_lines_without_spaces_repeat_too(spark):
+    docs = spark.createDataFrame([(1, "Terms of use\n这是一个没有空格的句子\n\nnew"), (2, "terms of  use\n\n这是一个没有空格的句子\nother")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {1: "Terms of use\n这是一个没有空格的句子\n\nnew", 2: "\nother"}
+
+
 def plain_score(item, passage):
     above, best = [0] * (len(passage) + 1), 0
     for a in item:
