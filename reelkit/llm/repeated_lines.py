@@ -1,7 +1,12 @@
-"""Line deduplication: of each line that repeats anywhere, only the earliest ranked one stays."""
+"""Line deduplication: of each line or sentence that repeats anywhere, only the earliest ranked one stays.
+
+Sentences are compared wherever they stand, so a repeated passage is found inside a longer line and
+across other line breaks too.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
@@ -12,44 +17,104 @@ from pyspark.sql import functions as F
 from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.session import ensure_checkpoint_dir
 
+#: A shorter sentence inside a line ("Yes.", "Dr.") is compared together with those after it, since alone it says too little.
+LEAST_BYTES = 20
+#: Where sentences end: at marks before white space, or at full-width marks.
+_ENDS = re.compile("|".join([re.escape(x) + r"""(?:["')\]]|”|’|»)*(?:\s+|\Z)""" for x in ".!?…؟।"] + [x + r"(?:”|」|』)*\s*" for x in "。！？"]).encode())
 
-def _digests(docs: DataFrame, separator: bytes) -> DataFrame:
-    """A digest per unit that is not blank, after lower-casing and squeezing white space."""
 
+def _units(text: bytes, separator: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and digest of each line and of the sentences from each line or sentence start.
+
+    Digests cover the lower-cased words, read backwards: all units with the same end then share one
+    pass, however many lines a sentence has.
+    """
+    starts, ends, words, closed, at = [], [], [], [], 0
+    for line in text.split(separator):
+        first, cut = len(starts), 0
+        for end in [m.end() for m in _ENDS.finditer(line)] + [None]:
+            if end is None and cut == len(line) and line:
+                break
+            stop = len(line) if end is None else end
+            starts.append(at + cut)
+            ends.append(at + stop)
+            words.append(" ".join(line[cut:stop].decode().lower().split()).encode())
+            closed.append(end is not None)
+            cut = stop
+        whole = b" ".join(filter(None, words[first:]))
+        if whole:
+            yield at, at + len(line), blake2b(whole[::-1], digest_size=16).digest()
+        elif first:
+            closed[first - 1] = True  # a blank line ends the sentence before it
+        at += len(line) + len(separator)
+    closed[-1] = True
+
+    start = size = 0
+    for end, is_end in enumerate(closed):
+        size += len(words[end])
+        if not is_end or size < LEAST_BYTES:
+            continue
+        after = start
+        while size >= LEAST_BYTES:
+            size -= len(words[after])
+            after += 1
+        state, between = blake2b(digest_size=16), b""
+        for k in range(end, start - 1, -1):
+            if words[k]:
+                state.update(between + words[k][::-1])
+                between = b" "
+                if k < after:
+                    yield starts[k], ends[end], state.digest()
+        start = after
+
+
+def _digests(docs: DataFrame, separator: bytes) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, ranks, units, digests = [], [], [], []
+            ids, ranks, starts, ends, digests = [], [], [], [], []
             for id_, rank, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), binaries(batch.column(2))):
-                for unit, line in enumerate(text.split(separator)):
-                    words = line.decode().lower().split()
-                    if words:
-                        ids.append(id_)
-                        ranks.append(rank)
-                        units.append(unit)
-                        digests.append(blake2b(" ".join(words).encode(), digest_size=16).digest())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(ranks, pa.int64()), pa.array(units, pa.int64()), pa.array(digests, pa.binary())],
-                ["id", "rank", "unit", "digest"],
-            )
+                # A line of one sentence is one unit.
+                for (start, digest), end in {(start, digest): end for start, end, digest in _units(text, separator)}.items():
+                    ids.append(id_)
+                    ranks.append(rank)
+                    starts.append(start)
+                    ends.append(end)
+                    digests.append(digest)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x, pa.int64()) for x in (ids, ranks, starts, ends)), pa.array(digests, pa.binary())], ["id", "rank", "start", "end", "digest"])
 
-    return docs.select("id", "rank", "text").mapInArrow(run, "id long, rank long, unit long, digest binary")
+    return docs.select("id", "rank", "text").mapInArrow(run, "id long, rank long, start long, end long, digest binary")
 
 
 def _without(docs: DataFrame, separator: bytes) -> DataFrame:
-    """Drop the listed units from each text, noting where they were."""
+    """Drop the listed spans from each text, noting where they were in each line."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, units in zip(binaries(batch.column(1)), batch.column(2).to_pylist()):
-                lines, gone, spans, rest, at = text.split(separator), set(units or ()), [], [], 0
-                for unit, line in enumerate(lines):
-                    if unit in gone:
-                        spans.append({"start": at, "end": at + len(line)})
+            for text, found in zip(binaries(batch.column(1)), batch.column(2).to_pylist()):
+                joined: list[list[int]] = []
+                for start, end in sorted((s["start"], s["end"]) for s in found or ()):
+                    if joined and start <= joined[-1][1]:
+                        joined[-1][1] = max(joined[-1][1], end)
                     else:
-                        rest.append(line)
-                    at += len(line) + len(separator)
+                        joined.append([start, end])
+                lines, spans, rest, at, k = text.split(separator), [], [], 0, 0
+                for line in lines:
+                    stop, left, begin = at + len(line), [], at
+                    while k < len(joined) and joined[k][0] < stop:
+                        start, end = max(joined[k][0], at), min(joined[k][1], stop)
+                        if start < end:
+                            spans.append({"start": start, "end": end})
+                            left.append(text[begin:start])
+                            begin = end
+                        if joined[k][1] > stop:
+                            break
+                        k += 1
+                    left.append(text[begin:stop])
+                    if not line or any(left):
+                        rest.append(b"".join(left))
+                    at = stop + len(separator)
                 counts.append(len(lines))
                 removed.append(spans)
                 kept.append(separator.join(rest).decode())
@@ -64,25 +129,26 @@ def _without(docs: DataFrame, separator: bytes) -> DataFrame:
 def remove_repeated_lines(
     docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rank_col: str | None = None, separator: str = "\n"
 ) -> DataFrame:
-    """Remove repeated lines, or paragraphs with ``separator="\\n\\n"``.
+    """Remove repeated lines, or paragraphs with ``separator="\\n\\n"``, and repeated sentences in them.
 
     Units are equal if their lower-cased words are; blank ones stay.  The occurrence of lowest
     ``rank_col`` (a whole number; default: the id; null ranks last), then lowest id, then highest up
-    in its text stays.  Returns ``doc_id, n_units, n_removed, removed, text``, where ``removed`` has the spans
-    in bytes of the original.  A null text counts as empty.  Rows without an id are left out;
-    rows that repeat an id hold the same text and are treated alike.
+    in its text stays.  Returns ``doc_id, n_units, n_removed, removed, text``: the number of lines,
+    and the spans removed from them in bytes of the original.  A line with nothing left goes with its
+    break.  A null text counts as empty.  Rows without an id are left out; rows that repeat an id hold
+    the same text and are treated alike.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     use_text_batches(docs.sparkSession)
     rank = F.coalesce(F.col(rank_col or id_col).cast("long"), F.lit(2**63 - 1))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), rank.alias("rank"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
     units = _digests(rows, separator.encode())
-    place = F.struct("rank", "id", "unit")
+    place = F.struct("rank", "id", "start")
     first = units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last").checkpoint()
-    gone = units.join(first, "digest").where(place != F.col("first")).groupBy("id").agg(F.collect_set("unit").alias("units"))
+    gone = units.join(first, "digest").where(place != F.col("first")).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     return _without(rows.select("id", "text").join(gone, "id", "left"), separator.encode())
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier one, or an earlier line, already has."""
+    """Every document without the lines and sentences that stand earlier, in it or in another."""
     return remove_repeated_lines(spark.read.parquet(f"{data_dir}/documents.parquet"))
