@@ -2,7 +2,9 @@
 
 Greedy searches on the growing graph propose neighbours for each vector.  Pruning takes the nearest
 and drops those that it covers, with the distance relaxed by ``ALPHA``, so that diverse and long
-edges stay.  A query runs a beam search on every shard, and the shards' best are merged.
+edges stay.  A query runs a beam search on every shard, and the shards' best are merged.  A shard holds
+vectors of like length: a far longer one would blur the distances between the others, and no edge
+would lead to it.
 """
 
 from __future__ import annotations
@@ -116,6 +118,13 @@ def build_graph(points: np.ndarray, seed: int = 5) -> tuple[np.ndarray, int]:
     return edges, start
 
 
+def _points(exact: np.ndarray) -> np.ndarray:
+    """Vectors with one more dimension, which makes the nearest point that of the largest inner product."""
+    exact = exact / np.abs(exact).max()
+    squares = np.square(exact).sum(axis=1)
+    return (np.column_stack([exact, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+
+
 def _indexed(vectors: DataFrame, shards: int) -> DataFrame:
     """One row per shard: packed ids, vectors and edges."""
 
@@ -125,10 +134,7 @@ def _indexed(vectors: DataFrame, shards: int) -> DataFrame:
             for a, b in zip(cuts[:-1], cuts[1:]):
                 ids = table.column("id").to_numpy()[a:b]
                 exact = np.array(table.column("vector")[a:b].to_pylist(), np.float64)
-                # One more dimension makes the nearest point that of the largest inner product.
-                squares = np.square(exact).sum(axis=1)
-                points = np.column_stack([exact, np.sqrt(squares.max() - squares)]).astype(np.float32)
-                edges, start = build_graph(points / np.sqrt(squares.max()))
+                edges, start = build_graph(_points(exact))
                 packed = [ids.astype(np.int64).tobytes(), exact.tobytes(), edges.astype(np.int32).tobytes()]
                 yield pa.RecordBatch.from_arrays([pa.array([shards[a]]), pa.array([start]), *[pa.array([x], pa.binary()) for x in packed]], ["shard", "start", "ids", "vectors", "edges"])
 
@@ -158,10 +164,10 @@ def _searched(met: DataFrame, k: int) -> DataFrame:
                 exact = np.frombuffer(row["vectors"]).reshape(len(ids), -1)
                 queries = np.frombuffer(row["queries"]).reshape(len(asked), -1)
                 edges = np.frombuffer(row["edges"], np.int32).reshape(len(ids), -1)
-                squares = np.square(exact).sum(axis=1)
-                points = (np.column_stack([exact, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())).astype(np.float32)
+                points = _points(exact)
                 for part in np.array_split(np.arange(len(asked)), -(-len(asked) // 512)):
-                    own = queries[part] / np.sqrt(np.square(queries[part]).sum(axis=1, keepdims=True))
+                    own = queries[part] / np.abs(queries[part]).max(axis=1, keepdims=True)
+                    own /= np.sqrt(np.square(own).sum(axis=1, keepdims=True))
                     flat = np.column_stack([own, np.zeros(len(part))]).astype(np.float32)
                     place, away = beam_search(points, edges, row["start"], flat, min(QUERY_BEAM, len(ids)))
                     place, away = place[:, : k + 1], away[:, : k + 1]
@@ -194,13 +200,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, *, i
     if sizes is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     candidates = candidates.where(F.size("vector") == sizes["size"]).withColumn("same", F.xxhash64("vector", F.hash("vector")))
+    # Lengths of one band differ by up to four times.
+    largest = F.array_max(F.transform("vector", F.abs))
+    squares = F.aggregate(F.transform("vector", lambda x: x / largest), F.lit(0.0), lambda total, x: total + x * x)
+    candidates = candidates.withColumn("band", F.round((F.log2(largest) + F.log2(squares) / 2) / 2).cast("int"))
     by_id = Window.partitionBy("same").orderBy("id")
     # A result holds at most k equal vectors, the query aside.
-    members = candidates.select("same", "id").distinct().withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
-    members = members.select("same", F.col("id").alias("vec_id"), F.min("id").over(Window.partitionBy("same")).alias("id")).checkpoint()
-    single = candidates.join(members.where("id = vec_id").select("id"), "id", "left_semi").dropDuplicates(["id"])
-    shards = -(-members.select("id").distinct().count() // SHARD)
-    index = _indexed(single.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))), shards).checkpoint()
+    members = candidates.select("same", "id", "band").distinct().withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
+    members = members.select("same", "band", F.col("id").alias("vec_id"), F.min("id").over(Window.partitionBy("same")).alias("id")).checkpoint()
+    single = candidates.join(members.where("id = vec_id").select("id", "same"), ["id", "same"], "left_semi").dropDuplicates(["id"])
+    shards, dealt = 0, []
+    for band, n in members.where("id = vec_id").groupBy("band").agg(F.count_distinct("id")).orderBy("band").collect():
+        own = -(-n // SHARD)
+        dealt += [F.lit(band), F.struct(F.lit(shards).cast("long").alias("first"), F.lit(own).cast("long").alias("n"))]
+        shards += own
+    place = F.element_at(F.create_map(*dealt), F.col("band"))
+    index = _indexed(single.withColumn("shard", place["first"] + F.pmod(F.xxhash64("id"), place["n"])), shards).checkpoint()
 
     asked = usable(queries).where(F.size("vector") == sizes["size"]).dropDuplicates(["id"])
     blocks = -(-max(asked.count(), 1) // QUERIES)

@@ -43,6 +43,20 @@ def test_copies_odd_vectors_and_few_candidates(spark):
     assert nearest_neighbours(vectors.limit(0), vectors, 5).collect() == []
 
 
+@pytest.mark.parametrize("length", [100, 1e4, 1e200])
+def test_one_very_long_vector_leaves_the_others_found(spark, length):
+    vectors = np.random.default_rng(8).normal(size=(2000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= length
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 20 = 0"), 20).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    ids = list(range(len(vectors)))
+    assert all((7 in found[q]) == (vectors[q] @ vectors[7] > 0) for q in found if abs(vectors[q] @ vectors[7]) > 1)
+    assert np.mean([len({i for _, i in brute_force(ids, vectors, q, 20)} & found[q]) / 20 for q in range(0, 2000, 20)]) > 0.95
+
+
 @pytest.mark.parametrize("n", [1, 2, 30])
 def test_small_graphs_reach_every_point(n):
     points = np.random.default_rng(3).normal(size=(n, 4)).astype(np.float32)
