@@ -92,7 +92,11 @@ def type_by_header(raw: DataFrame, spec: FileSpec) -> DataFrame:
 
 def ingest_file(spark: SparkSession, source_dir: str, out_dir: str, spec: FileSpec) -> dict:
     """Type one file, write its usable rows and its quarantine, and count all three."""
-    raw = read_csv_text_columns(spark, f"{source_dir.rstrip('/')}/{spec.file}")
+    source = f"{source_dir.rstrip('/')}/{spec.file}"
+    raw = read_csv_text_columns(spark, source)
+    if set(raw.columns) <= {header for header, _, dtype in spec.columns if dtype != "string"}:
+        # Only text holds line breaks; a file of numbers alone is split over many tasks.
+        raw = read_csv_text_columns(spark, source, multi_line=False)
     typed = type_by_header(raw, spec)
     path = table_path(f"{out_dir}/tables", spec.table)
     quarantine_path = f"{out_dir}/quarantine/{spec.table}"

@@ -32,6 +32,19 @@ def files(tmp_path):
     return str(tmp_path)
 
 
+def test_a_large_file_of_numbers_is_read_by_many_tasks(spark, files, tmp_path):
+    _write(tmp_path / "ratings.csv", ["userId", "movieId", "rating", "timestamp"], [(i, i % 80, 3.5, i) for i in range(5000)])
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        report = {r.file: r.rows_written for r in ingest_catalogue(spark, files, f"{tmp_path}/out").collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert report["ratings.csv"] == 5000
+    assert len(list(tmp_path.glob("out/tables/ratings.parquet/part-*"))) > 1
+
+
 def test_files_feed_an_experiment(spark, files, tmp_path):
     report = ingest_catalogue(spark, files, f"{tmp_path}/out").collect()
     assert [(r.rows_read, r.rows_written, r.rows_quarantined) for r in report] == [(80, 80, 0)] * 3
