@@ -5,7 +5,7 @@ tags ``tag_count``, then the activity profile (raw, or binned as ``max_bin`` and
 ``total_bin``), and ``features``: a map from feature name to value holding the sparse
 encodings (``genre_<token>`` counts, ``term_<token>`` counts or ``hash_<bucket>``
 weights).  Keeping sparse encodings in a map avoids pivoting hundreds of columns and
-keeps the row narrow; :func:`assemble` turns it into a vector for training.
+keeps the row narrow; :func:`feature_vectors` turns it into sparse vectors for training.
 
 Every block is aggregated by ``movie_id`` before it is joined, so the joins meet
 inputs that are already partitioned on the key.  Vocabularies, bin edges and the
@@ -177,55 +177,67 @@ def feature_names(ft: DataFrame) -> list[str]:
     return head + sparse + tail
 
 
-def feature_values(ft: DataFrame, names: list[str]) -> Column:
-    """Dense array of the named features: missing and NaN as 0, then clamped to ±1e11.
-
-    Filling comes first: Spark orders NaN above every number, so clamping a NaN
-    would give the upper bound.
-    """
-    scalar = set(numeric_feature_columns(ft))
-    raw = [F.col(n).cast("double") if n in scalar else F.col("features")[n] for n in names]
-    return F.transform(F.array(*raw), clip_value)
-
-
 def clip_value(v: Column) -> Column:
     """Missing or NaN as 0, then clamped to ±1e11."""
     filled = F.coalesce(F.nanvl(v, F.lit(0.0)), F.lit(0.0))
     return F.least(F.greatest(filled, F.lit(-CLIP_BOUND)), F.lit(CLIP_BOUND))
 
 
-def assemble(ft: DataFrame, names: list[str], output: str = "vector") -> DataFrame:
-    """Add an MLlib vector of the named features (JVM-side, no Python UDF)."""
-    from pyspark.ml.functions import array_to_vector
+def vocabulary(ft: DataFrame) -> DataFrame:
+    """``key, position``: the map features of a written feature table in vector order.
 
-    return ft.withColumn(output, array_to_vector(feature_values(ft, names)))
+    Tag tokens come first, then hash buckets by number, then genres.  The numbering stays
+    distributed, so neither a plan nor the driver grows with the words.
+    """
+    name = F.col("key")
+    block = F.when(name.startswith(TERM_PREFIX), 0).when(name.startswith(HASH_PREFIX), 1).otherwise(2)
+    bucket = F.when(name.startswith(HASH_PREFIX), F.substring_index(name, "_", -1).cast("int"))
+    return global_row_number(ft.select(F.explode(F.map_keys("features")).alias("key")).distinct(), [block, bucket, name])
 
 
-def feature_matrix(ft: DataFrame) -> DataFrame:
+def feature_matrix(ft: DataFrame, words: DataFrame | None = None) -> DataFrame:
     """Long form ``movie_id, feature_index, feature, value, label``; non-zero values only.
 
-    Indices follow the order of :func:`feature_names`, but the vocabulary stays distributed:
-    the map entries are numbered by a join, so neither the plan nor the driver grows with it.
+    Indices follow the order of :func:`feature_names`: ``tag_count``, the ``words`` (default: the
+    table's own :func:`vocabulary`), then the activity columns.  Other words are left out.
     """
-    ensure_checkpoint_dir(ft.sparkSession)
+    words = vocabulary(ft) if words is None else words
     scalar = numeric_feature_columns(ft)
     own = F.array(*[F.struct(F.lit(c).alias("key"), F.col(c).cast("double").alias("value")) for c in scalar])
-    entries = ft.select("movie_id", "label", F.inline(F.concat(F.map_entries("features"), own))).checkpoint()
-
+    entries = ft.select("movie_id", "label", F.inline(F.concat(F.map_entries("features"), own)))
     name = F.col("key")
-    block = F.when(name.startswith(TERM_PREFIX), 0).when(name.startswith(HASH_PREFIX), 1).otherwise(2)
-    bucket = F.when(name.startswith(HASH_PREFIX), F.substring_index(name, "_", -1).cast("int"))
-    vocabulary = global_row_number(entries.where(~name.isin(scalar)).select("key").distinct(), [block, bucket, name])
-    head = int("tag_count" in scalar)
-    place = F.col("position") + head
-    size = F.coalesce(vocabulary.agg(F.count(F.lit(1))).scalar(), F.lit(0))
+    place = F.col("position") + int("tag_count" in scalar)
+    size = F.coalesce(words.agg(F.count(F.lit(1))).scalar(), F.lit(0))
     for i, column in enumerate(scalar):
         place = F.when(name == column, F.lit(0) if column == "tag_count" else size + i).otherwise(place)
     return (
-        entries.join(vocabulary, "key", "left")
+        entries.join(words, "key", "left")
         .select("movie_id", place.cast("int").alias("feature_index"), name.alias("feature"), clip_value(F.col("value")).alias("value"), "label")
-        .where(F.col("value") != 0)
+        .where((F.col("value") != 0) & F.col("feature_index").isNotNull())
+    )
+
+
+def feature_vectors(ft: DataFrame, words: DataFrame, path: str, *keep: str) -> DataFrame:
+    """Write a feature table as sparse vectors and read it back.
+
+    Columns: ``movie_id``, ``label``, those in ``keep``, ``vector`` for MLlib, and ``entries``: the
+    same non-zero values by feature index, for expressions.
+    """
+    from pyspark.ml.linalg import VectorUDT
+
+    size = words.count() + len(numeric_feature_columns(ft))
+    cells = feature_matrix(ft, words).groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("feature_index", "value"))).alias("cells"))
+    cell = F.coalesce("cells", F.array().cast("array<struct<feature_index: int, value: double>>"))
+    # The stored form of a sparse vector: kind 0, length, and the places and values of its entries.
+    parts = {"type": F.lit(0).cast("tinyint"), "size": F.lit(size), "indices": cell["feature_index"], "values": cell["value"]}
+    rows = ft.select("movie_id", "label", *keep).join(cells, "movie_id", "left").select(
+        "movie_id", "label", *keep, F.struct(*[c.alias(name) for name, c in parts.items()]).alias("vector"), F.map_from_entries(cell).alias("entries")
     )
+    rows.write.parquet(path)
+    stored = [T.StructField(f.name, VectorUDT() if f.name == "vector" else f.dataType) for f in rows.schema]
+    # MLlib would otherwise run a job per fit to find the length.
+    vector = F.col("vector").alias("vector", metadata={"ml_attr": {"num_attrs": size}})
+    return ft.sparkSession.read.schema(T.StructType(stored)).parquet(path).withColumn("vector", vector)
 
 
 def wide_feature_table(ft: DataFrame, names: list[str]) -> DataFrame:

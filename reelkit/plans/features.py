@@ -68,4 +68,4 @@ def feature_table_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs of the default feature table in long form, non-zero values only."""
-    return ft_ops.feature_matrix(build_feature_table(spark, data_dir, FeatureOptions()))
+    return ft_ops.feature_matrix(materialize_feature_table(spark, data_dir, FeatureOptions()))

@@ -56,9 +56,10 @@ def forecast(spark: SparkSession, data_dir: str, train_from: date, test_from: da
     if train.isEmpty():
         predicted = test.withColumn("prediction", F.lit(0))
     else:
-        names = ft_ops.feature_names(train)
-        model = trees.fit_tree(ft_ops.assemble(train, names), trees.TreeParams())
-        predicted = model.transform(ft_ops.assemble(test, names))
+        ft_ops.vocabulary(train).write.parquet(f"{folder}/vocabulary")
+        words = spark.read.parquet(f"{folder}/vocabulary")
+        model = trees.fit_tree(ft_ops.feature_vectors(train, words, f"{folder}/train_vectors"), trees.TreeParams())
+        predicted = model.transform(ft_ops.feature_vectors(test, words, f"{folder}/test_vectors", "mean_rating", "total_interacts"))
     predicted.select(
         "movie_id", "mean_rating", "label", F.col("total_interacts").alias("earlier_events"), F.col("prediction").cast("int")
     ).write.parquet(f"{folder}/predictions")

@@ -91,8 +91,8 @@ def importance_entries(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def write_run_log(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write run records as JSON lines (one record per line)."""
-    df.write.mode(mode).json(path)
+    """Write run records as JSON lines (one record per line), one folder per experiment."""
+    df.write.mode(mode).partitionBy("experiment_id").json(path)
 
 
 def read_run_log(
@@ -101,14 +101,16 @@ def read_run_log(
     """Read a run log with an explicit nested schema.
 
     ``multi_line`` reads the single-document layout: one JSON array of records,
-    possibly indented.  The default reads one record per line, which splits.
+    possibly indented.  The default reads one record per line, which splits.  A filter on
+    ``experiment_id`` reads only the folders of those experiments.
     """
-    return spark.read.schema(schema).option("multiLine", multi_line).json(path)
+    return spark.read.schema(schema).option("multiLine", multi_line).json(path).select(*schema.names)
 
 
-def _existing_keys(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def _existing_keys(spark: SparkSession, path: str, schema: T.StructType, first: int, last: int) -> DataFrame | None:
+    """Keys of the log's runs whose experiment lies between two."""
     try:
-        return spark.read.schema(schema).json(path).select(*RUN_KEY).distinct()
+        return read_run_log(spark, path, schema=schema).where(F.col("experiment_id").between(first, last)).select(*RUN_KEY).distinct()
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
@@ -122,14 +124,16 @@ def append_runs(spark: SparkSession, records: DataFrame, path: str, *, schema: T
     partly or wholly written before a restart are filtered out against the keys
     already in the folder, and repeats inside the batch collapse to one, so the log
     never holds a run twice and never loses one.  Spark's file commit makes each
-    append all-or-nothing.  Returns the number of records written.
+    append all-or-nothing.  Only the folders of experiments in the batch's range are read.
+    Returns the number of records written.
     """
     schema = schema or records.schema
-    batch = records.dropDuplicates(list(RUN_KEY))
-    existing = _existing_keys(spark, path, schema)
+    batch = records.dropDuplicates(list(RUN_KEY)).select(*schema.names)
+    first, last = batch.agg(F.min("experiment_id"), F.max("experiment_id")).first()
+    existing = None if first is None else _existing_keys(spark, path, schema, first, last)
     if existing is not None:
         batch = batch.join(existing, list(RUN_KEY), "left_anti")
-    batch = batch.select(*[f.name for f in schema.fields]).persist()
+    batch = batch.select(*schema.names).repartition("experiment_id").persist()
     try:
         written = batch.count()
         if written:

@@ -10,6 +10,7 @@ from reelkit.operators import trees
 from reelkit.plans import modelling as md
 from reelkit.plans import runlog
 from reelkit.session import work_dir
+from reelkit.sources.runlog import append_runs
 
 
 @pytest.fixture(scope="module")
@@ -96,7 +97,7 @@ def test_repeated_experiment_laws(spark, sf0001):
             assert sum(r["feature_importance"].values()) == pytest.approx(1.0)
     test_sizes = result.prepared.rows.where("fold < 0").groupBy("run").count().collect()
     assert len({r["count"] for r in test_sizes}) == 1
-    replay = md.append_runs(spark, md.records_frame(spark, [], 0, {}), result.log_path, schema=md.RUN_LOG_SCHEMA)
+    replay = append_runs(spark, md.records_frame(spark, [], 0, {}), result.log_path, schema=md.RUN_LOG_SCHEMA)
     assert replay == 0
     assert spark.read.parquet(f"{result.folder}/report/run_report").count() == 3
 
