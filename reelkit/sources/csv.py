@@ -42,6 +42,8 @@ def read_csv(
     path: str,
     *,
     schema: T.StructType | str | None = None,
+    text: Iterable[str] = (),
+    integers: Iterable[str] = (),
     drop: Iterable[str] = (),
     infer_types: bool = True,
     sampling_ratio: float = 1.0,
@@ -49,30 +51,28 @@ def read_csv(
 ) -> DataFrame:
     """Read a headed CSV file or folder.
 
-    With ``schema`` the types are fixed; otherwise they are inferred from the values
-    when ``infer_types`` is set (inferred 32-bit integers are widened to 64 bits);
-    ``sampling_ratio`` below 1 infers from a sample instead of a full extra pass.
+    With ``schema`` the types are fixed.  Otherwise the columns named in ``text`` are text and
+    those in ``integers`` 64-bit integers, whatever they hold, and the types of the others are
+    inferred from the values when ``infer_types`` is set (inferred 32-bit integers are widened to
+    64 bits); ``sampling_ratio`` below 1 infers from a sample instead of a full extra pass.
     Columns in ``drop`` are removed before anything else, so the scan never reads
     them.  Quoted text may hold line breaks, so a file is read by one task and large
     inputs should come as many files; ``multi_line=False`` splits files that have none.
     """
-    reader = _reader(spark, multi_line)
-    if schema is not None:
-        df = reader.schema(schema).csv(path)
-    else:
-        df = reader.option("inferSchema", infer_types).option("samplingRatio", sampling_ratio).csv(path)
-        df = df.select(
-            *[
-                F.col(f.name).cast("bigint").alias(f.name)
-                if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
-                else F.col(f.name)
-                for f in df.schema.fields
-            ]
-        )
-    drop = list(drop)
-    if drop:
-        df = df.drop(*drop)
-    return map_null_like_text(df)
+    reader, text, integers, drop = _reader(spark, multi_line), set(text), set(integers), set(drop)
+    if schema is None:
+        found = reader.option("inferSchema", False).csv(path).schema
+        if infer_types and set(found.names) - text - integers - drop:
+            found = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
+        small = (T.IntegerType, T.ShortType, T.ByteType)
+
+        def kind(f: T.StructField) -> T.DataType:
+            if f.name in text:
+                return T.StringType()
+            return T.LongType() if f.name in integers or isinstance(f.dataType, small) else f.dataType
+
+        schema = T.StructType([T.StructField(f.name, kind(f)) for f in found])
+    return map_null_like_text(reader.option("inferSchema", False).schema(schema).csv(path).drop(*drop))
 
 
 def read_csv_text_columns(spark: SparkSession, path: str, *, multi_line: bool = True) -> DataFrame:

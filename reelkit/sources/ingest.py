@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.functions.text import is_null_like, null_if_like
@@ -97,19 +98,19 @@ def ingest_file(spark: SparkSession, source_dir: str, out_dir: str, spec: FileSp
     if set(raw.columns) <= {header for header, _, dtype in spec.columns if dtype != "string"}:
         # Only text holds line breaks; a file of numbers alone is split over many tasks.
         raw = read_csv_text_columns(spark, source, multi_line=False)
-    typed = type_by_header(raw, spec)
+    # Both writes read the rows of one parse.
+    typed = type_by_header(raw, spec).persist(StorageLevel.MEMORY_AND_DISK)
     path = table_path(f"{out_dir}/tables", spec.table)
     quarantine_path = f"{out_dir}/quarantine/{spec.table}"
-    typed.filter("_usable").drop("_usable").write.parquet(path)
-    (
-        typed.filter(~F.col("_usable"))
-        .drop("_usable")
-        .withColumn("file", F.lit(spec.file))
-        .write.parquet(quarantine_path)
-    )
+    parsed = Observation()
+    try:
+        typed.observe(parsed, F.count(F.lit(1)).alias("rows")).filter("_usable").drop("_usable").write.parquet(path)
+        typed.filter("not _usable").drop("_usable").withColumn("file", F.lit(spec.file)).write.parquet(quarantine_path)
+    finally:
+        typed.unpersist()
     return {
         "file": spec.file,
-        "rows_read": raw.count(),
+        "rows_read": parsed.get["rows"],
         "rows_written": spark.read.parquet(path).count(),
         "rows_quarantined": spark.read.parquet(quarantine_path).count(),
     }
@@ -121,7 +122,7 @@ INGEST_REPORT_SCHEMA = "file string, rows_read bigint, rows_written bigint, rows
 def ingest_catalogue(spark: SparkSession, source_dir: str, out_dir: str, files=MOVIELENS_FILES) -> DataFrame:
     """Ingest every file; one row per file with rows read, written and quarantined.
 
-    ``rows_read`` counts the data lines parsed from the file; the written and
+    ``rows_read`` counts the rows as they are parsed, which happens once; the written and
     quarantined counts are read back from what was committed, so the report checks
     the law ``rows_read = rows_written + rows_quarantined`` against the output.
     Typed tables land in ``<out_dir>/tables``, a data folder for every job; rejects in

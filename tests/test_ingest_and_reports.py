@@ -7,12 +7,12 @@ import csv
 import pytest
 
 from reelkit.operators import reports
-from reelkit.plans import catalogue
+from reelkit.plans import catalogue, modelling
 from reelkit.plans.modelling import ExperimentOptions, run_experiment
 from reelkit.sources import tables
 from reelkit.sources.csv import read_csv
 from reelkit.sources.ingest import ingest_catalogue
-from reelkit.sources.runlog import RUN_LOG_ENTRY_SCHEMA, RUN_LOG_SCHEMA
+from reelkit.sources.runlog import RUN_LOG_ENTRY_SCHEMA, RUN_LOG_SCHEMA, append_runs, read_run_log
 
 TITLE, TAG = 'Made up, "quoted"\nover two lines', 'a, "b"\nc'
 
@@ -76,3 +76,41 @@ def test_quality_report_of_empty_tables_has_zeros(spark, tmp_path):
     for name, schema in (("movies", "movie_id long, title string, genres string"), ("ratings", "user_id long, movie_id long, rating double, ts long"), ("tags", "user_id long, movie_id long, tag string, ts long")):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert {r["rows"] for r in catalogue.input_quality_report(spark, str(tmp_path)).collect()} == {0}
+
+
+def test_named_columns_keep_their_types_whatever_they_hold(spark, tmp_path):
+    # Made-up rows: titles and tags that look like numbers, an id that is none, and tables without rows.
+    _write(tmp_path / "movies.csv", ["movieId", "title", "genres"], [(1, 1900, 7), (2, "2001", "NA")])
+    _write(tmp_path / "empty.csv", ["movieId", "title", "genres"], [])
+    named = {"text": ["title", "genres"], "integers": ["movieId"]}
+    found = read_csv(spark, f"{tmp_path}/movies.csv", **named)
+    assert [tuple(r) for r in found.collect()] == [(1, "1900", "7"), (2, "2001", None)]
+    assert found.dtypes == read_csv(spark, f"{tmp_path}/empty.csv", **named).dtypes == [("movieId", "bigint"), ("title", "string"), ("genres", "string")]
+    _write(tmp_path / "tags.csv", ["userId", "movieId", "tag", "timestamp"], [(1, "", 12, 1.5), (1, 3_000_000_000, "1e3", 2)])
+    tags = read_csv(spark, f"{tmp_path}/tags.csv", text=["tag"], integers=["movieId"], drop=["userId"])
+    assert tags.dtypes == [("movieId", "bigint"), ("tag", "string"), ("timestamp", "double")]
+    assert [tuple(r) for r in tags.collect()] == [(None, "12", 1.5), (3_000_000_000, "1e3", 2.0)]
+
+
+def test_files_without_rows_give_empty_results(spark, tmp_path):
+    for name, header in (("movies", "movieId,title,genres"), ("ratings", "userId,movieId,rating,timestamp"), ("tags", "userId,movieId,tag,timestamp")):
+        (tmp_path / f"{name}.csv").write_text(header + "\n")
+    report = ingest_catalogue(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    assert [(r.rows_read, r.rows_written, r.rows_quarantined) for r in report] == [(0, 0, 0)] * 3
+    data = f"{tmp_path}/out/tables"
+    jobs = (modelling.tree_fit, modelling.cross_validation, modelling.holdout_predict, modelling.feature_importance)
+    assert [job(spark, data).count() for job in (*jobs, modelling.tree_node_profile_fitted, modelling.tree_experiment_run)] == [0] * 6
+    assert run_experiment(spark, data, ExperimentOptions(runs=2)).records.count() == 0
+
+
+def test_an_append_adds_only_new_runs(spark, tmp_path):
+    log = str(tmp_path / "log")
+
+    def made(*keys):
+        # Made-up records with keys only.
+        return spark.createDataFrame([(*k, *[None] * (len(RUN_LOG_SCHEMA) - 2)) for k in keys], RUN_LOG_SCHEMA)
+
+    assert append_runs(spark, made((1, 0), (1, 1), (2, 0)), log) == 3
+    assert append_runs(spark, made((2, 0), (2, 1), (2, 1), (3, 0)), log) == 2
+    assert sorted((r.experiment_id, r.run) for r in read_run_log(spark, log).collect()) == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
+    assert sorted(p.name for p in (tmp_path / "log").glob("exp*")) == ["experiment_id=1", "experiment_id=2", "experiment_id=3"]
