@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,7 +20,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.groups import use_text_batches
+from reelkit.llm.groups import release_memory, use_text_batches
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Byte b is written as the character 256 + b: no white space, nothing that sentencepiece treats specially.
@@ -105,9 +106,12 @@ class ByteBpe:
         shared, split = self.shared, self.split
 
         @F.pandas_udf("binary")
-        def run(texts: pd.Series) -> pd.Series:
+        def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             encoder, tokens = _encoder(*shared.value), regex.compile(split).findall
-            return pd.Series([b"".join(map(encoder.__getitem__, tokens(t))) if t else b"" for t in texts], dtype=object)
+            for texts in batches:
+                yield pd.Series([b"".join(map(encoder.__getitem__, tokens(t))) if t else b"" for t in texts], dtype=object)
+            encoder.clear()
+            release_memory()
 
         return run(text)
 

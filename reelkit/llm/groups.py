@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
-#: Texts handed to a Python task at once.
-ROWS_PER_BATCH = 1000
+#: Texts handed to a Python task at once, in rows and in bytes.
+ROWS_PER_BATCH, BYTES_PER_BATCH = 1000, 2 << 20
 
 
 def use_text_batches(spark: SparkSession) -> None:
     """Lower the session's Arrow batches from rows by the ten thousand, made for numbers, to a size fit for texts."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(key)) <= ROWS_PER_BATCH:
-        spark.conf.set(key, ROWS_PER_BATCH)
+    for key, most in (("maxRecordsPerBatch", ROWS_PER_BATCH), ("maxBytesPerBatch", BYTES_PER_BATCH)):
+        key = f"spark.sql.execution.arrow.{key}"
+        now = spark.conf.get(key)
+        if not (now.isdigit() and 0 < int(now) <= most):
+            spark.conf.set(key, most)
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps of freed batches; Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
+
+
+def releasing(run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """A task function that releases its memory when it ends."""
+
+    @wraps(run)
+    def wrapped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return wrapped
 
 
 def binaries(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

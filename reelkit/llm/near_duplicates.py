@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelkit.llm.components import connected_components
-from reelkit.llm.groups import binaries, borders, use_text_batches, whole_groups
+from reelkit.llm.groups import binaries, borders, releasing, use_text_batches, whole_groups
 from reelkit.llm.rolling import batches_of_texts, mix, shingles, words
 from reelkit.session import ensure_checkpoint_dir, work_dir
 
@@ -65,6 +65,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int, similarity:
     shifts = random.integers(0, 1 << 32, bands * ROWS, dtype=np.uint32)
     weights = random.integers(1, 1 << 63, ROWS, dtype=np.uint64) | np.uint64(1)
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = _sets(binaries(batch.column(1)), size)
@@ -90,6 +91,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int, similarity:
 def _families(buckets: DataFrame, loose: float) -> DataFrame:
     """Links (a, b) that join the documents of each band bucket into families around leaders."""
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, leaders, ids, root = None, np.zeros((0, 0), np.uint32), [], []
         for batch in batches:
@@ -160,6 +162,7 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple
 def _confirmed(members: DataFrame, size: int, percent: int) -> DataFrame:
     """Links confirmed on full sets, from (family, one, other, id, text) rows of block pairs."""
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["family", "one", "other"]):
             found: list[tuple[int, int]] = []
@@ -172,6 +175,7 @@ def _confirmed(members: DataFrame, size: int, percent: int) -> DataFrame:
             a, b = np.array(found, np.int64).reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
+    @releasing
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = [s.tobytes() for s in _sets(binaries(batch.column(3)), size)]

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelkit.llm.groups import binaries, borders, use_text_batches, whole_groups
+from reelkit.llm.groups import binaries, borders, releasing, use_text_batches, whole_groups
 from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
 from reelkit.llm.suffix_sort import sort_suffixes
 from reelkit.session import ensure_checkpoint_dir, work_dir
@@ -95,6 +95,7 @@ def _batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
 def _anchors(docs: DataFrame, width: int) -> DataFrame:
     schema = pa.schema([("gram", pa.int64()), ("id", pa.int64())])
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -112,6 +113,7 @@ def _contexts(docs: DataFrame, width: int) -> DataFrame:
     """
     schema = pa.schema([("key", pa.int64()), ("side", pa.int64()), ("context", pa.binary()), ("id", pa.int64()), ("start", pa.int64())])
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, texts = batch.column(0).to_numpy(), binaries(batch.column(1))
@@ -185,6 +187,7 @@ def _kept(contexts: DataFrame, width: int) -> DataFrame:
     """Runs of windows that are the earliest of their equals: ``id, start, count``."""
     schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("count", pa.int64())])
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["key"], 1 << 20):
             key, side, ids, start = (table.column(k).to_numpy() for k in ("key", "side", "id", "start"))
@@ -215,6 +218,7 @@ def _cut(docs: DataFrame, width: int) -> DataFrame:
     span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("removed", pa.list_(span)), ("kept", pa.binary())])
 
+    @releasing
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, kept = binaries(batch.column(1)), batch.column(3)

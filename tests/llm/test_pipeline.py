@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_stages_on_planted_cases(spark, tmp_path):
     # Made-up texts: unique prose, an edited copy, a shared passage, a benchmark item, junk and odd rows.
     rng = random.Random(8)
-    prose = lambda n: " ".join("".join(rng.choice("aeioulmnrst") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+
+    def prose(n: int) -> str:
+        return " ".join("".join(rng.choice("aeioulmnrst") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+
     item, passage = prose(30), prose(60)
     texts = {i: prose(rng.randrange(30, 200)) for i in range(60)}
     texts |= {100: texts[0] + " end", 101: f"{prose(80)}\n{passage}", 102: f"{passage}é\n{prose(70)}", 103: f"{prose(40)} {item} {prose(40)}"}
@@ -32,3 +37,12 @@ def test_stages_on_planted_cases(spark, tmp_path):
     encoded = {r.doc_id: bytes(r.decoded).decode() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert encoded == {r.doc_id: r.text for r in docs.collect()}
     assert passage not in encoded[102] and "é" in encoded[102]
+
+
+def test_stages_take_empty_tables_and_clashing_columns(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
+    for column in ("left", "doc", "language", "kept", "id"):
+        docs = docs.withColumn(column, F.lit(1))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, sf0001)
+        assert after.columns == docs.columns and after.count() == 0

@@ -17,6 +17,49 @@ def test_code_lengths_are_those_of_a_distribution():
         assert np.allclose(np.exp2(-after).sum(axis=0), 1, atol=0.01)
 
 
+def plain_bits(samples: dict[str, list[bytes]], lang: str, text: bytes) -> float:
+    """Code length by the definition, one byte at a time."""
+    counts = {x: {} for x in samples}
+    for x, texts in samples.items():
+        for t in texts:
+            padded = b"\xff" * languages.ORDER + t
+            for i in range(languages.ORDER, len(padded)):
+                for d in range(languages.ORDER + 1):
+                    after = counts[x].setdefault(padded[i - d : i], {})
+                    after[padded[i]] = after.get(padded[i], 0) + 1
+
+    def chances(context: bytes) -> dict[int, float]:
+        shorter = chances(context[1:]) if context else dict.fromkeys(range(256), 1 / 256)
+        lasting = all(sum(sum(c.get(context[k:], {}).values()) for c in counts.values()) >= languages.LEAST_SEEN for k in range(len(context)))
+        after = counts[lang].get(context, {})
+        if not after or not lasting:
+            return shorter
+        total = sum(after.values()) + len(after)
+        rest = sum(p for b, p in shorter.items() if b not in after)
+        return {b: after[b] / total if b in after else len(after) / total * p / rest for b, p in shorter.items()}
+
+    # As context, a byte never seen counts like the start of a text.
+    seen = set(b"".join(b"".join(texts) for texts in samples.values()))
+    before = b"\xff" * languages.ORDER + bytes(b if b in seen else 255 for b in text)
+    return -sum(np.log2(chances(before[i : i + languages.ORDER])[b]) for i, b in enumerate(text))
+
+
+def test_code_lengths_equal_a_plain_calculation():
+    samples = {"a": [b"abracadabra " * 3, b"xyz"], "b": [b"banana bandana", b"", b"nab"]}
+    model = languages.learn(samples)
+    for text in (b"abra", b"banana x", b"q?z", b"dab nan bra"):
+        assert np.allclose(model.code_lengths([text])[0], [plain_bits(samples, x, text) for x in ("a", "b")], rtol=1e-4)
+
+
+def test_texts_that_open_in_another_language(spark):
+    # Made up for the test: every Spanish text starts with two thousand bytes of English.
+    english, spanish = "the cat sat on the mat with another hat and thought of this ", "el perro corre por la calle mientras llueve mucho en la ciudad "
+    rows = [(i, english * 40, "en") for i in range(20)] + [(100 + i, english * 34 + spanish * 40, "es") for i in range(20)]
+    model = languages.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    asked = spark.createDataFrame([(spanish,), (english,)], "text string")
+    assert [r[0] for r in asked.select(languages.identify(spark, model, asked["text"])["lang_pred"]).collect()] == ["es", "en"]
+
+
 def test_held_out_languages(spark):
     folder = os.path.join(data_root(), "sf0.1")
     found = languages.document_languages(spark, folder)
