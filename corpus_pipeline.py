@@ -27,9 +27,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     Those without a letter go, and so do those that take more bits in their best language's model
     than in plain bytes.
     """
-    found = docs.withColumn("_language", identify(spark, train(docs), F.col("text")))
-    explained = (F.col("_language.lang_pred") != UNKNOWN) & (F.col("_language.bits_per_byte") < 8)
-    return found.where(explained).select(*docs.columns)
+    found = docs.select(F.struct("*").alias("doc"), identify(spark, train(docs), F.col("text")).alias("language"))
+    explained = (F.col("language.lang_pred") != UNKNOWN) & (F.col("language.bits_per_byte") < 8)
+    return found.where(explained).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,10 +39,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document has; ``n_chars`` follows the text."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", whole_characters(F.col("kept")).alias("_left")).dropDuplicates(["doc_id"])
-    both = docs.join(cut, "doc_id", "left")
-    changed = both.withColumn("text", F.coalesce("_left", "text")).withColumn("n_chars", F.when(F.col("_left").isNull(), F.col("n_chars")).otherwise(F.length("_left")))
-    return changed.select(*docs.columns)
+    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", whole_characters(F.col("kept")).alias("left")).dropDuplicates(["doc_id"])
+    both = docs.select(F.struct("*").alias("doc")).join(cut, F.col("doc.doc_id") == cut["doc_id"], "left")
+    changed = {"text": F.coalesce("left", "doc.text"), "n_chars": F.coalesce(F.length("left"), "doc.n_chars")}
+    return both.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
