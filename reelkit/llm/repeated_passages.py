@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelkit.llm.groups import binaries, borders, releasing, use_text_batches, whole_groups
 from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
@@ -252,25 +253,32 @@ def _cut(docs: DataFrame, width: int) -> DataFrame:
                 a, b = cuts[i], cuts[i + 1]
                 left[i] = b"".join(texts[i][x:y] for x, y in zip([0, *end[a:b].tolist()], [*start[a:b].tolist(), len(texts[i])]))
             spans = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays([pa.array(start), pa.array(end)], fields=list(span)))
-            yield _batch(schema, batch.column(0), sizes, sizes - np.array([len(t) for t in left]), spans, left)
+            done = _batch(schema, batch.column(0), sizes, sizes - np.array([len(t) for t in left]), spans, left)
+            yield done.append_column("also", batch.column(5))
 
-    return docs.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary")
+    result = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, kept binary")
+    return docs.mapInArrow(run, result.add(docs.schema["also"]))
 
 
-def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 100) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 100, also: Column | None = None
+) -> DataFrame:
     """Cut every byte covered by a ``width``-byte string that also starts earlier.
 
     Earlier means in a document of smaller id, or further up in the same one.  Texts count as
     UTF-8, strings never cross documents and are judged on the input.  Returns ``doc_id,
     n_bytes, n_removed, removed, kept``: sizes, the maximal removed spans in bytes of the
     original text, and the bytes left.  A null text counts as empty.  Rows without an id
-    are left out; rows that repeat an id hold the same text and are treated alike.
+    lose nothing; rows that repeat an id hold the same text and are treated alike.  ``also``
+    is a value of each row to return too, which spares a join with ``docs``.
     """
     if width < 2 * GRAM:
         raise ValueError(f"width must be at least {2 * GRAM}")
     ensure_checkpoint_dir(docs.sparkSession)
     use_text_batches(docs.sparkSession)
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
+    own = F.lit(True) if also is None else also
+    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), own.alias("also"))
+    rows = every.where("id is not null").drop("also")
     named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest")).checkpoint()
     first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     copies = named.join(first, "digest").where("id > first").select("id").distinct().checkpoint()
@@ -292,8 +300,9 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
 
     decisions = grams.select("id", F.concat("rare", "frequent").alias("grams")).join(kept, "id", "left").withColumn("copy", F.lit(False))
     decisions = decisions.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
-    joined = rows.join(decisions, "id", "left")
-    return _cut(joined.select("id", "text", "grams", "kept", F.coalesce("copy", F.lit(False)).alias("copy")), width)
+    joined = every.join(decisions, "id", "left")
+    result = _cut(joined.select("id", "text", "grams", "kept", F.coalesce("copy", F.lit(False)).alias("copy"), "also"), width)
+    return result.drop("also") if also is None else result
 
 
 def whole_characters(raw: Column) -> Column:
