@@ -39,10 +39,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document has; ``n_chars`` follows the text."""
-    cut = remove_repeated_passages(docs).where("n_removed > 0").select("doc_id", whole_characters(F.col("kept")).alias("left")).dropDuplicates(["doc_id"])
-    both = docs.select(F.struct("*").alias("doc")).join(cut, F.col("doc.doc_id") == cut["doc_id"], "left")
-    changed = {"text": F.coalesce("left", "doc.text"), "n_chars": F.coalesce(F.length("left"), "doc.n_chars")}
-    return both.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    found = remove_repeated_passages(docs, also=F.struct(others, F.col("text").isNull().alias("no_text")))
+    is_cut = F.col("n_removed") > 0
+    text = F.coalesce(whole_characters(F.when(is_cut, F.col("kept"))), F.when(~F.col("also.no_text"), F.col("kept").cast("string")))
+    found = found.select("also.doc", is_cut.alias("is_cut"), text.alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("doc.n_chars"))}
+    return found.select(*[changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
