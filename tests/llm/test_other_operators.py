@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 
@@ -140,3 +141,40 @@ def test_mined_rules_block_what_resembles_blocked_pages(spark):
     got = [(r.page_id, r.host, r.verdict) for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("page_id >= 200").collect()]
     assert sorted(got) == [(200, "x.org", "block")] * 2 + [(201, "x.org", "allow"), (202, "", "allow"), (203, "", "allow"), (204, "x.org", "allow")]
     assert judge_urls(spark.createDataFrame([], "page_id long, url string"), rules).collect() == []
+
+
+def test_mined_rules_equal_a_search_of_all_token_sets(spark):
+    # Made-up pages: random words below hosts that fixed rules block, allow or leave open.
+    rng, words = random.Random(2), "abcdef"
+    hosts = ("bad.org", "bad.org", "good.org", "open.org")
+    rows = [(i, f"http://{rng.choice(hosts)}/" + "/".join(rng.sample(words, rng.randrange(1, 5)))) for i in range(120)]
+    rules, support, confidence = {"bad.org/": "block", "good.org/": "allow"}, 0.04, 0.7
+    held = {i: (url.split("/")[2], {"/" + w for w in url.split("/")[3:]}) for i, url in rows}
+    labelled = [(tokens | set(host_tokens(host)), host == "bad.org") for host, tokens in held.values() if host != "open.org"]
+
+    def blocks(tokens: set) -> bool:
+        for size in range(1, len(tokens) + 1):
+            for part in combinations(sorted(tokens), size):
+                fits = [bad for own, bad in labelled if own.issuperset(part)]
+                if sum(fits) >= support * len(labelled) and sum(fits) >= confidence * len(fits) > 0:
+                    return True
+        return False
+
+    found = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules, support=support, confidence=confidence).where("rule is null").collect()
+    assert {r.page_id: r.verdict == "block" for r in found} == {i: blocks(t | set(host_tokens(h))) for i, (h, t) in held.items() if h == "open.org"}
+    assert len({r.verdict for r in found}) == 2
+
+
+def host_tokens(host: str) -> list[str]:
+    return [f"{i}.{label}" for i, label in enumerate(reversed(host.split(".")))]
+
+
+def test_a_very_long_url_does_not_hold_up_mining(spark):
+    # Made up for the test: one path of 40 words below a blocked and an allowed host.
+    path = "/".join("word" + chr(97 + i // 26) + chr(97 + i % 26) for i in range(40))
+    rows = [(i, f"http://{host}/{path}") for i, host in enumerate(("bad.org", "bad.org", "good.org", "open.org"))]
+    rows += [(10 + i, f"http://good.org/{'abc'[i % 3]}") for i in range(50)]
+    table = spark.createDataFrame(rows, "page_id long, url string")
+    for confidence, verdict in ((0.6, "block"), (0.9, "allow")):
+        found = judge_urls(table, {"bad.org/": "block", "good.org/": "allow"}, confidence=confidence)
+        assert found.where("page_id = 3").first().verdict == verdict
