@@ -1,6 +1,6 @@
 """Benchmark decontamination: rare word n-grams find candidate passages, alignment scores them.
 
-1. Every test item offers its rarest runs of ``SEED`` words as seeds.
+1. Every part of a test item offers its rarest run of ``SEED`` words as a seed.
 2. Each document marks the runs that may be seeds in a fixed-size filter, and sends only the
    passages around them.  Passages then meet the items that share a seed in a join.
 3. Smith-Waterman alignment of words scores each pair, so edited copies score nearly as high as
@@ -23,25 +23,40 @@ from reelkit.session import ensure_checkpoint_dir
 SEED = 5
 #: Share of an item's words that must align, less one for each edit.
 LEAST_SCORE = 0.5
-#: A seed may occur in so many items; an item of commoner runs only offers its rarest.
+#: Runs found in at most so many items are all seeds; of commoner ones each stretch of an item offers its rarest.
 RARE = 3
+#: Items of fewer words match only documents of the same words; those below ``SEED`` are one seed.
+SHORTEST = 3
 FILTER_BITS = 22
 
 
+def _runs(hashes: np.ndarray, owner: np.ndarray, n_texts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Each seed length with the runs of the items that take it: length, hashes, texts and first words."""
+    n_words = np.bincount(owner, minlength=n_texts)
+    length = np.where((n_words >= SHORTEST) & (n_words < SEED), n_words, SEED)
+    for size in np.unique(length):
+        own = np.flatnonzero(length[owner] == size)
+        seed, text, at = shingles(hashes[own], owner[own], int(size), n_texts)
+        first = np.cumsum(np.bincount(owner[own], minlength=n_texts)) - np.bincount(owner[own], minlength=n_texts)
+        yield int(size), seed, text, at - first[text]
+
+
 def _seeds(items: DataFrame) -> DataFrame:
+    """``item, seed, size``: all runs found in few items, and the rarest of every stretch of an item."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, ids = binaries(batch.column(1)), batch.column(0).to_numpy()
             for a, b in batches_of_texts(texts):
                 hashes, owner, _, _ = words(texts[a:b])
-                seed, own, _ = shingles(hashes, owner, SEED, b - a)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][own]), pa.array(seed.view(np.int64))], ["item", "seed"])
+                for size, seed, text, at in _runs(hashes, owner, b - a):
+                    columns = [ids[a:b][text], seed.view(np.int64), np.full(len(seed), size), at // SEED]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["item", "seed", "size", "stretch"])
 
-    held = items.mapInArrow(run, "item long, seed long").distinct()
-    spread = held.groupBy("seed").agg(F.count("*").alias("items"))
-    held = held.join(spread, "seed")
-    rarest = held.groupBy("item").agg(F.greatest(F.min("items"), F.lit(RARE)).alias("most"))
-    return held.join(rarest, "item").where("items <= most").select("item", "seed").checkpoint()
+    held = items.mapInArrow(run, "item long, seed long, size long, stretch long").distinct().checkpoint()
+    held = held.join(held.groupBy("seed").agg(F.count_distinct("item").alias("items")), "seed")
+    rarest = held.groupBy("item", "stretch").agg(F.min(F.struct("items", "seed", "size")).alias("least")).select("item", "least.seed", "least.size")
+    return held.where(F.col("items") <= RARE).select("item", "seed", "size").unionByName(rarest).distinct().checkpoint()
 
 
 def _slots(seed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,30 +76,45 @@ def _places(seeds: DataFrame) -> DataFrame:
     return seeds.select("seed").mapInArrow(run, "place long").distinct()
 
 
-def _passages(docs: DataFrame, marks: np.ndarray, reach: int) -> DataFrame:
+def _filter(seeds: DataFrame) -> np.ndarray:
+    """The filter's bits, packed by Spark into a few rows."""
+    place = F.col("place") + 1  # positive numbers fill the bitmaps in order
+    parts = _places(seeds).groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    marks = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        bits = np.frombuffer(row["bits"], np.uint8)
+        marks[(row["part"] - 1) * len(bits) : row["part"] * len(bits)] = bits
+    return marks
+
+
+def _passages(docs: DataFrame, marks: np.ndarray, sizes: list[int], reach: int) -> DataFrame:
     """Passages around possible seeds: their bytes ``start`` to ``end``, the seeds and all word hashes."""
-    marks = np.packbits(marks)
     schema = pa.schema([("id", pa.int64()), ("start", pa.int64()), ("end", pa.int64()), ("seeds", pa.list_(pa.int64())), ("words", pa.binary())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.unpackbits(marks).astype(bool)
+        known = np.unpackbits(marks, bitorder="little").astype(bool)
         for batch in batches:
             texts, ids = binaries(batch.column(1)), batch.column(0).to_numpy()
             out: list[tuple] = []
             for a, b in batches_of_texts(texts):
                 hashes, owner, start, end = words(texts[a:b])
-                seed, own, at = shingles(hashes, owner, SEED, b - a)
-                one, two = _slots(seed)
-                hit = np.flatnonzero(known[one] & known[two])
-                if not len(hit):
+                hits = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+                for size in sizes:
+                    seed, _, at = shingles(hashes, owner, size, b - a)
+                    one, two = _slots(seed)
+                    hit = np.flatnonzero(known[one] & known[two])
+                    hits.append((at[hit], seed[hit]))
+                place, seed = (np.concatenate(x) for x in zip(*hits))
+                if not len(place):
                     continue
-                limits = np.searchsorted(owner, np.arange(b - a + 1))
-                place, text = at[hit], own[hit]
+                order = np.argsort(place, kind="stable")
+                place, seed = place[order], seed[order]
+                limits, text = np.searchsorted(owner, np.arange(b - a + 1)), owner[place]
                 cut = np.flatnonzero(np.append(True, (place[1:] - place[:-1] > reach) | (text[1:] != text[:-1])))
-                for x, y in zip(cut, np.append(cut[1:], len(hit))):
+                for x, y in zip(cut, np.append(cut[1:], len(place))):
                     low = max(place[x] - reach, limits[text[x]])
                     high = min(place[y - 1] + SEED + reach, limits[text[x] + 1])
-                    out.append((ids[a + text[x]], start[low], end[high - 1], np.unique(seed[hit[x:y]]).view(np.int64), hashes[low:high].tobytes()))
+                    out.append((ids[a + text[x]], start[low], end[high - 1], np.unique(seed[x:y]).view(np.int64), hashes[low:high].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out) if out else [[]] * 5, schema)], schema=schema)
 
     return docs.mapInArrow(run, "id long, start long, end long, seeds array<long>, words binary")
@@ -146,7 +176,7 @@ def benchmark_leaks(
 
     ``score`` is the alignment score by the item's number of words (1: an exact copy); ``start`` and
     ``end`` bound the passage looked at, in bytes of the text.  Each pair has one row, for its best
-    passage.  Items of fewer than five words match only documents of the same words.  Null or
+    passage.  Items of fewer than three words match only documents of the same words.  Null or
     wordless texts and rows without an id match nothing.
     """
     spark = docs.sparkSession
@@ -155,11 +185,10 @@ def benchmark_leaks(
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text")).where("item is not null")
     seeds, items = _seeds(items), _word_hashes(items)
     reach = items.agg(F.max("n_words")).first()[0] or 0
-    marks = np.zeros(1 << FILTER_BITS, bool)
-    marks[[r[0] for r in _places(seeds).collect()]] = True  # at most one row per bit
+    sizes = sorted(r["size"] for r in seeds.select("size").distinct().collect())  # SHORTEST to SEED
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where("id is not null")
-    found = _passages(rows, marks, reach + reach // 4).checkpoint()
-    shared = found.select("id", "start", "end", F.explode("seeds").alias("seed")).join(seeds, "seed").select("id", "start", "end", "item").distinct()
+    found = _passages(rows, _filter(seeds), sizes, reach + reach // 4).checkpoint()
+    shared = found.select("id", "start", "end", F.explode("seeds").alias("seed")).join(seeds.drop("size"), "seed").select("id", "start", "end", "item").distinct()
     pairs = shared.join(found.drop("seeds"), ["id", "start", "end"]).join(items, "item")
     best = F.max(F.struct("score", "start", "end")).alias("best")
     return _scored(pairs).where(F.col("score") >= least_score).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")

@@ -110,6 +110,24 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark):
     assert balanced_shards(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_edited_items_from_a_template_and_short_items(spark):
+    # Made up for the test: items that share all but two words, an edited copy without the two, and short items.
+    rng = random.Random(6)
+
+    def word() -> str:
+        return "".join(rng.choice("abcdefgh") for _ in range(7))
+
+    template = [word() for _ in range(28)]
+    items = [(i, " ".join([word(), *template, word()])) for i in range(12)] + [(50, "largest moon of saturn"), (51, "paris"), (52, "")]
+    edited = list(template)
+    for i in (6, 13, 20, 27):
+        edited[i] = word()
+    prose = " ".join(word() for _ in range(60))
+    docs = [(1, f"{prose} {' '.join(edited)} {prose}"), (2, f"{prose} the Largest moon of Saturn is {prose}"), (3, f"in paris {prose}"), (4, "Paris"), (5, prose)]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {*((1, i) for i in range(12)), (2, 50), (4, 51)}
+
+
 def plain_verdict(url):
     host = path = ""
     if url and "://" in url:
