@@ -269,7 +269,7 @@ def remove_repeated_passages(
     UTF-8, strings never cross documents and are judged on the input.  Returns ``doc_id,
     n_bytes, n_removed, removed, kept``: sizes, the maximal removed spans in bytes of the
     original text, and the bytes left.  A null text counts as empty.  Rows without an id
-    lose nothing; rows that repeat an id hold the same text and are treated alike.  ``also``
+    are left out; rows that repeat an id hold the same text and are treated alike.  ``also``
     is a value of each row to return too, which spares a join with ``docs``.
     """
     if width < 2 * GRAM:
@@ -277,8 +277,7 @@ def remove_repeated_passages(
     ensure_checkpoint_dir(docs.sparkSession)
     use_text_batches(docs.sparkSession)
     own = F.lit(True) if also is None else also
-    every = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), own.alias("also"))
-    rows = every.where("id is not null").drop("also")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), own.alias("also")).where("id is not null")
     named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest")).checkpoint()
     first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
     copies = named.join(first, "digest").where("id > first").select("id").distinct().checkpoint()
@@ -293,14 +292,15 @@ def remove_repeated_passages(
     grams = places.join(repeated, "gram").groupBy("id").agg(
         F.collect_set(F.when(~is_frequent, F.col("gram"))).alias("rare"), F.collect_set(F.when(is_frequent, F.col("gram"))).alias("frequent")
     ).checkpoint()
-    found = _contexts(rows.join(grams, "id").select("id", "text", "rare", "frequent"), width)
+    # Both joins with the texts take the same columns, so that Spark shuffles these once.
+    found = _contexts(rows.join(grams, "id").select("id", "text", "rare", "frequent", "also"), width)
     least = F.min(F.struct("id", "start")).alias("least")
     distinct = found.groupBy("key", "side", "context").agg(least).select("key", "side", "context", "least.*")
     kept = _kept(distinct, width).groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("kept"))
 
     decisions = grams.select("id", F.concat("rare", "frequent").alias("grams")).join(kept, "id", "left").withColumn("copy", F.lit(False))
     decisions = decisions.unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True)
-    joined = every.join(decisions, "id", "left")
+    joined = rows.join(decisions, "id", "left")
     result = _cut(joined.select("id", "text", "grams", "kept", F.coalesce("copy", F.lit(False)).alias("copy"), "also"), width)
     return result.drop("also") if also is None else result
 
