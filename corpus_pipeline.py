@@ -45,7 +45,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: st
     text = F.coalesce(whole_characters(F.when(is_cut, F.col("kept"))), F.when(~F.col("also.no_text"), F.col("kept").cast("string")))
     found = found.select("also.doc", is_cut.alias("is_cut"), text.alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.when(F.col("is_cut"), F.length("text")).otherwise(F.col("doc.n_chars"))}
-    return found.select(*[changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])
+    found = found.select(*[changed[c].alias(c) if c in changed else F.col("doc")[c].alias(c) for c in docs.columns])
+    return found.unionByName(docs.where("doc_id is null"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
