@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
 
@@ -23,6 +24,12 @@ def use_text_batches(spark: SparkSession) -> None:
             spark.conf.set(key, most)
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files of earlier jobs, which Spark deletes once the driver has collected garbage."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def release_memory() -> None:
     """Give back what Arrow keeps of freed batches; Python workers outlive their tasks."""
     pa.default_memory_pool().release_unused()

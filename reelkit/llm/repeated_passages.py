@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelkit.llm.groups import binaries, borders, releasing, use_text_batches, whole_groups
+from reelkit.llm.groups import binaries, borders, free_finished_shuffles, releasing, use_text_batches, whole_groups
 from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
 from reelkit.llm.suffix_sort import sort_suffixes
 from reelkit.session import ensure_checkpoint_dir, work_dir
@@ -276,6 +276,7 @@ def remove_repeated_passages(
         raise ValueError(f"width must be at least {2 * GRAM}")
     ensure_checkpoint_dir(docs.sparkSession)
     use_text_batches(docs.sparkSession)
+    free_finished_shuffles(docs.sparkSession)  # this job needs several times its input on disk
     own = F.lit(True) if also is None else also
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), own.alias("also")).where("id is not null")
     named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest")).checkpoint()
