@@ -293,6 +293,7 @@ def remove_repeated_passages(
     grams = places.join(repeated, "gram").groupBy("id").agg(
         F.collect_set(F.when(~is_frequent, F.col("gram"))).alias("rare"), F.collect_set(F.when(is_frequent, F.col("gram"))).alias("frequent")
     ).checkpoint()
+    free_finished_shuffles(docs.sparkSession)
     # Both joins with the texts take the same columns, so that Spark shuffles these once.
     found = _contexts(rows.join(grams, "id").select("id", "text", "rare", "frequent", "also"), width)
     least = F.min(F.struct("id", "start")).alias("least")
