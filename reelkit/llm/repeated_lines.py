@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.session import ensure_checkpoint_dir
 
-#: A shorter sentence inside a line ("Yes.", "Dr.") is compared together with those after it, since alone it says too little.
+#: A sentence broken over lines is also compared from each line's start, if so many bytes are left of it.
 LEAST_BYTES = 20
 #: Where sentences end: at marks before white space, or at full-width marks.
 _ENDS = re.compile("|".join([re.escape(x) + r"""(?:["')\]]|”|’|»)*(?:\s+|\Z)""" for x in ".!?…؟।"] + [x + r"(?:”|」|』)*\s*" for x in "。！？"]).encode())
 
 
 def _units(text: bytes, separator: bytes) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and digest of each line and of the sentences from each line or sentence start.
+    """Start, end and digest of each line, each sentence, and the rest of a sentence from each line start.
 
     Digests cover the lower-cased words, read backwards: all units with the same end then share one
     pass, however many lines a sentence has.
@@ -49,23 +49,20 @@ def _units(text: bytes, separator: bytes) -> Iterator[tuple[int, int, bytes]]:
         at += len(line) + len(separator)
     closed[-1] = True
 
-    start = size = 0
+    start = 0
     for end, is_end in enumerate(closed):
-        size += len(words[end])
-        if not is_end or size < LEAST_BYTES:
+        if not is_end:
             continue
-        after = start
-        while size >= LEAST_BYTES:
-            size -= len(words[after])
-            after += 1
-        state, between = blake2b(digest_size=16), b""
+        while start < end and not words[start]:
+            start += 1
+        state, between, size = blake2b(digest_size=16), b"", 0
         for k in range(end, start - 1, -1):
             if words[k]:
                 state.update(between + words[k][::-1])
-                between = b" "
-                if k < after:
+                between, size = b" ", size + len(words[k])
+                if k == start or size >= LEAST_BYTES:
                     yield starts[k], ends[end], state.digest()
-        start = after
+        start = end + 1
 
 
 def _digests(docs: DataFrame, separator: bytes) -> DataFrame:

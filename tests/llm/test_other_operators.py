@@ -51,7 +51,7 @@ def test_repeated_sentences_go_from_longer_and_differently_broken_lines(spark):
     wrapped = passage.replace("harbour at", "harbour\nat")
     rows = [(1, f"First. {passage}"), (2, f"Another opening altogether. {passage} And another close."), (3, f"Timetable\n{wrapped}\n\nYes. It is new.")]
     got = {r.doc_id: r for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "Another opening altogether. And another close.", 3: "Timetable\n\nYes. It is new."}
+    assert {i: r.text for i, r in got.items()} == {1: rows[0][1], 2: "Another opening altogether. And another close.", 3: "Timetable\n\nIt is new."}
     assert [tuple(s) for s in got[2].removed] == [(28, 28 + len(passage) + 1)]
 
 
