@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from reelkit.llm.groups import binaries, use_text_batches
 from reelkit.session import ensure_checkpoint_dir
 
-#: A sentence broken over lines is also compared from each line's start, if so many bytes are left of it.
-LEAST_BYTES = 20
 #: Where sentences end: at marks before white space, or at full-width marks.
 _ENDS = re.compile("|".join([re.escape(x) + r"""(?:["')\]]|”|’|»)*(?:\s+|\Z)""" for x in ".!?…؟।"] + [x + r"(?:”|」|』)*\s*" for x in "。！？"]).encode())
 
@@ -53,15 +51,12 @@ def _units(text: bytes, separator: bytes) -> Iterator[tuple[int, int, bytes]]:
     for end, is_end in enumerate(closed):
         if not is_end:
             continue
-        while start < end and not words[start]:
-            start += 1
-        state, between, size = blake2b(digest_size=16), b"", 0
+        state, between = blake2b(digest_size=16), b""
         for k in range(end, start - 1, -1):
             if words[k]:
                 state.update(between + words[k][::-1])
-                between, size = b" ", size + len(words[k])
-                if k == start or size >= LEAST_BYTES:
-                    yield starts[k], ends[end], state.digest()
+                between = b" "
+                yield starts[k], ends[end], state.digest()
         start = end + 1
 
 
