@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import numpy as np
@@ -30,6 +31,21 @@ def free_finished_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+@contextmanager
+def shuffles_deleted_at_once(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each checkpoint made inside as soon as it is written.
+
+    For frames that are built inside and run once; otherwise the files stay until garbage is collected.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def release_memory() -> None:
     """Give back what Arrow keeps of freed batches; Python workers outlive their tasks."""
     pa.default_memory_pool().release_unused()

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelkit.llm.groups import binaries, borders, free_finished_shuffles, releasing, use_text_batches, whole_groups
+from reelkit.llm.groups import binaries, borders, free_finished_shuffles, releasing, shuffles_deleted_at_once, use_text_batches, whole_groups
 from reelkit.llm.rolling import BASES, batches_of_texts, mix, powers, prefix_hashes, span_hashes
 from reelkit.llm.suffix_sort import sort_suffixes
 from reelkit.session import ensure_checkpoint_dir, work_dir
@@ -279,21 +279,21 @@ def remove_repeated_passages(
     free_finished_shuffles(docs.sparkSession)  # this job needs several times its input on disk
     own = F.lit(True) if also is None else also
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"), own.alias("also")).where("id is not null")
-    named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest")).checkpoint()
-    first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
-    copies = named.join(first, "digest").where("id > first").select("id").distinct().checkpoint()
-
-    # Written once: both the counts and the join below read the places, and hashing costs more.
-    path = work_dir(rows.sparkSession, "repeated_passages")
-    _anchors(rows, width).write.parquet(path)
-    # A copy goes whole, so its strings need not count as repeats of the first text's.
-    places = rows.sparkSession.read.parquet(path).join(copies, "id", "left_anti")
-    repeated = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
-    is_frequent = F.col("n") > FREQUENT
-    grams = places.join(repeated, "gram").groupBy("id").agg(
-        F.collect_set(F.when(~is_frequent, F.col("gram"))).alias("rare"), F.collect_set(F.when(is_frequent, F.col("gram"))).alias("frequent")
-    ).checkpoint()
-    free_finished_shuffles(docs.sparkSession)
+    with shuffles_deleted_at_once(docs.sparkSession):
+        named = rows.where(F.length("text") >= width).select("id", F.md5("text").alias("digest")).checkpoint()
+        first = named.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n").checkpoint()
+        copies = named.join(first, "digest").where("id > first").select("id").distinct().checkpoint()
+
+        # Written once: both the counts and the join below read the places, and hashing costs more.
+        path = work_dir(rows.sparkSession, "repeated_passages")
+        _anchors(rows, width).write.parquet(path)
+        # A copy goes whole, so its strings need not count as repeats of the first text's.
+        places = rows.sparkSession.read.parquet(path).join(copies, "id", "left_anti")
+        repeated = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").checkpoint()
+        is_frequent = F.col("n") > FREQUENT
+        grams = places.join(repeated, "gram").groupBy("id").agg(
+            F.collect_set(F.when(~is_frequent, F.col("gram"))).alias("rare"), F.collect_set(F.when(is_frequent, F.col("gram"))).alias("frequent")
+        ).checkpoint()
     # Both joins with the texts take the same columns, so that Spark shuffles these once.
     found = _contexts(rows.join(grams, "id").select("id", "text", "rare", "frequent", "also"), width)
     least = F.min(F.struct("id", "start")).alias("least")
