@@ -9,7 +9,7 @@ replay a batch safely.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -58,20 +58,28 @@ RUN_LOG_ENTRY_SCHEMA = T.StructType(
 
 
 def entries_to_maps(df: DataFrame) -> DataFrame:
-    """Turn ``params`` and ``feature_importance`` name/value lists into maps."""
+    """Turn ``params`` and ``feature_importance`` name/value lists into maps.
+
+    Of a name listed more than once the last value stays, as in a JSON object.
+    """
     out = df
     for name in ("params", "feature_importance"):
         if name in df.columns and isinstance(df.schema[name].dataType, T.ArrayType):
-            out = out.withColumn(
-                name,
-                F.map_from_arrays(
-                    F.transform(F.col(name), lambda e: e["name"]),
-                    F.transform(F.col(name), lambda e: e["value"]),
-                ),
-            )
+            out = out.withColumn(name, F.map_from_entries(_last_entries(F.col(name))))
     return out
 
 
+def _last_entries(entries: Column) -> Column:
+    """The name/value pairs whose name does not come again later in the list."""
+    names = F.transform(entries, lambda e: e["name"])
+
+    def is_last(entry: Column, place: Column) -> Column:
+        later = F.slice(names, place + 2, F.size(names))
+        return ~F.coalesce(F.array_contains(later, entry["name"]), F.lit(False))
+
+    return F.filter(entries, is_last)
+
+
 def param_value(df: DataFrame, name: str):
     """The text of option ``name`` in ``params``, whichever layout the log uses."""
     dtype = df.schema["params"].dataType

@@ -12,7 +12,7 @@ from reelkit.plans.modelling import ExperimentOptions, run_experiment
 from reelkit.sources import tables
 from reelkit.sources.csv import read_csv
 from reelkit.sources.ingest import ingest_catalogue
-from reelkit.sources.runlog import RUN_LOG_ENTRY_SCHEMA, RUN_LOG_SCHEMA, append_runs, read_run_log
+from reelkit.sources.runlog import RUN_LOG_ENTRY_SCHEMA, RUN_LOG_SCHEMA, append_runs, entries_to_maps, read_run_log
 
 TITLE, TAG = 'Made up, "quoted"\nover two lines', 'a, "b"\nc'
 
@@ -114,3 +114,10 @@ def test_an_append_adds_only_new_runs(spark, tmp_path):
     assert append_runs(spark, made((2, 0), (2, 1), (2, 1), (3, 0)), log) == 2
     assert sorted((r.experiment_id, r.run) for r in read_run_log(spark, log).collect()) == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
     assert sorted(p.name for p in (tmp_path / "log").glob("exp*")) == ["experiment_id=1", "experiment_id=2", "experiment_id=3"]
+
+
+def test_a_name_listed_twice_keeps_its_last_value(spark):
+    # Made-up importances: two features share a name.
+    record = (1, 0, [("depth", "3")], *[None] * 10, [("a", 0.5), ("b", 0.25), ("a", 0.125), ("c", 0.125)])
+    (row,) = entries_to_maps(spark.createDataFrame([record], RUN_LOG_ENTRY_SCHEMA)).collect()
+    assert row.feature_importance == {"b": 0.25, "a": 0.125, "c": 0.125} and row.params == {"depth": "3"}
