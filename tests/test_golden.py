@@ -13,6 +13,7 @@ from reelkit.operators import binning, labels, metrics, reports, sampling
 from reelkit.operators import features as ft_ops
 from reelkit.operators import tags as tg
 from reelkit.operators.features import FeatureOptions
+from reelkit.operators.ranking import global_row_number
 from tests.fixtures import small_tables
 
 
@@ -221,3 +222,12 @@ def test_box_statistics(spark):
     assert (stats["q1"], stats["median"], stats["q3"]) == pytest.approx((0.6225, 0.645, 0.6675))
     assert (stats["lower_whisker"], stats["upper_whisker"], stats["outliers"]) == pytest.approx((0.60, 0.68, 1))
     assert reports.mean_test_accuracy(log).first()["mean_test_acc"] == pytest.approx(0.666)
+
+
+def test_numbering_in_groups_never_broadcasts_the_rows(spark, tmp_path, capsys):
+    spark.range(1000).write.parquet(str(tmp_path / "ids"))
+    rows = sampling.with_runs(spark.read.parquet(str(tmp_path / "ids")), range(10))
+    numbered = global_row_number(rows, ["id"], partition_by=["run"], buckets=[F.floor(F.col("id") / 100)])
+    numbered.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert numbered.where(F.col("position") != F.col("id")).count() == 0
