@@ -161,3 +161,11 @@ def test_experiment_learns_a_genre_signal_on_held_out_movies(spark, tmp_path):
     accuracies = [r["test_acc"] for r in records]
     assert min(accuracies) >= 0.8 and sum(accuracies) / 3 >= 0.85
     assert all({"genre_drama", "genre_comedy"} & set(r["feature_importance"]) for r in records)
+
+
+def test_movies_and_their_places_are_never_broadcast(spark, sf0001, tmp_path, capsys):
+    prepared = md.prepare_runs(spark, sf0001, md.ExperimentOptions(runs=2), [0, 1], str(tmp_path / "runs"))
+    prepared.cached.explain()
+    prepared.release()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
