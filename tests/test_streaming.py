@@ -93,3 +93,13 @@ def test_an_event_400_days_late_counts_in_its_own_day(spark, tmp_path):
         spark.createDataFrame([], jobs.TAGS_SCHEMA).write.mode("append").parquet(ts)
         jobs.update_daily_interactions(spark, rs, ts, out, ckpt)
     assert sorted(tuple(r) for r in jobs.daily_interactions(spark, out).collect()) == [(7, "1970_04_11", 1), (7, "1971_05_16", 1)]
+
+
+def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark, small, tmp_path):
+    _, ratings, _ = small
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    _arrive(ratings, src, 2)
+    jobs.update_movie_rating_stats(spark, src, out, ckpt, files_per_trigger=1)
+    saved = {p.suffix for p in (tmp_path / "ckpt/state/0/0").iterdir()}
+    assert saved & {".changelog", ".zip"} and ".delta" not in saved
+    assert all(spark.conf.get(name, None) is None for name in jobs.STATE_SETTINGS)
