@@ -1,9 +1,7 @@
 """Alignment of two tokenizers over a corpus: which tokens of one cover which tokens of the other.
 
 Each text is tokenised whole by a byte-level BPE vocabulary (A) and by a sentencepiece model (B).
-Where tokens of both end at the same byte and both next tokens start with a space, the text is cut
-into windows of token ids, about a word each.  The same windows come again and again, so each task
-remembers how it aligned them, by their ids.
+The bytes at which tokens end give the links and the groups of a text, all at once as arrays.
 
 How often an A and a B token are linked is counted over all documents.  Those counts are looked up
 inside tasks for the ``KNOWN`` most frequent pairs, whose table has that size at most, and by a join
@@ -14,7 +12,6 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -31,10 +28,6 @@ from reelkit.session import work_dir
 
 #: Pairs whose counts every task holds.
 KNOWN = 1 << 20
-#: Windows remembered per task before the memory starts anew, and the longest of them in bytes of ids.
-REMEMBERED, LONGEST = 500_000, 128
-#: Added to ids of B inside a window.
-OF_B = 1 << 31
 #: Bytes of results handed back at once, and pair codes gathered before they are counted.
 HANDED_BACK, GATHERED = 8 << 20, 4 << 20
 
@@ -55,82 +48,57 @@ def byte_level_pieces(tokenizer_json: bytes) -> dict[bytes, int]:
     return {bytes(byte[c] for c in piece): i for piece, i in described["model"]["vocab"].items() if i not in special}
 
 
-class Differs(ValueError):
-    """The two tokenizers do not give back the same bytes."""
-
-
-class Windows(dict):
-    """Packed ids of a window, those of A first, to its groups as text and its links as packed pair codes."""
+class Aligner:
+    """Aligns the tokens of single texts under a byte-level BPE vocabulary (A) and a sentencepiece model (B)."""
 
     def __init__(self, tokenizer_json: bytes, model: bytes) -> None:
         ranks = byte_level_pieces(tokenizer_json)
         # Ids follow the order of merges, so they serve as ranks.
         self.a = tiktoken.Encoding("a", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a_pieces = [b""] * (max(ranks.values()) + 1)
+        a_pieces = [b""] * (max(ranks.values()) + 1)
         for piece, i in ranks.items():
-            self.a_pieces[i] = piece
+            a_pieces[i] = piece
         self.b_pieces = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
-        self.sizes = [np.array([len(p) for p in pieces]) for pieces in (self.a_pieces, self.b_pieces)]
-        self.spaced = [np.array([p[:1] == b" " for p in pieces]) for pieces in (self.a_pieces, self.b_pieces)]
-        self.code = code_type(len(self.a_pieces), len(self.b_pieces))
-
-    def __missing__(self, window: bytes) -> tuple[str, bytes]:
-        ids = memoryview(window).cast("I").tolist()
-        a, b = [i for i in ids if i < OF_B], [i - OF_B for i in ids if i >= OF_B]
-        if b"".join(map(self.a_pieces.__getitem__, a)) != b"".join(map(self.b_pieces.__getitem__, b)):
-            raise Differs
-        groups, links, i, j, left, right = [], [], 0, 0, 0, 0
-        first = (0, 0)
-        while i < len(a):
-            links.append(a[i] * len(self.b_pieces) + b[j])
-            a_end, b_end = left + len(self.a_pieces[a[i]]), right + len(self.b_pieces[b[j]])
-            if a_end <= b_end:
-                i, left = i + 1, a_end
-            if b_end <= a_end:
-                j, right = j + 1, b_end
-            if a_end == b_end:
-                groups.append(",".join(map(str, a[first[0] : i])) + "|" + ",".join(map(str, b[first[1] : j])))
-                first = (i, j)
-        found = ";".join(groups), array(self.code, links).tobytes()
-        if len(window) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[window] = found
-        return found
+        self.sizes = [np.array([len(p) for p in pieces]) for pieces in (a_pieces, self.b_pieces)]
+        self.code = code_type(len(a_pieces), len(self.b_pieces))
+        # ",<id>" as one number of eight bytes, which holds ids of up to seven digits.
+        self.written = np.array([f",{i}".encode() for i in range(max(map(len, self.sizes)))], "S8").view("<u8")
 
     def align(self, text: str) -> tuple[int, int, int, str, bytes]:
         """Numbers of A tokens, B tokens and groups, the groups, and the sorted codes of all links."""
         nothing = 0, 0, 0, "", b""
         if not text:
             return nothing
-        a, b = np.array(self.a.encode_ordinary(f" {text}"), "<u4"), np.array(self.b.encode(text), "<u4")
-        a_sizes, b_sizes = self.sizes[0][a], self.sizes[1][b]
-        a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
-        if a_ends[-1] != b_ends[-1]:
-            return nothing
-        ends = np.zeros(a_ends[-1] + 1, bool)
-        ends[a_ends] = True
-        n_groups = int(ends[b_ends].sum())
-        # Windows start where spaced tokens of both do, as the first ones do.
-        starts = np.zeros((2, len(ends)), bool)
-        starts[0, (a_ends - a_sizes)[self.spaced[0][a]]] = True
-        starts[1, (b_ends - b_sizes)[self.spaced[1][b]]] = True
-        both = starts.all(axis=0)
-        both[0] = True
-        a_cuts, b_cuts = (np.append(np.flatnonzero(both[at]), len(at)) for at in (a_ends - a_sizes, b_ends - b_sizes))
-        ids = np.empty(len(a) + len(b), "<u4")
-        ids[np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = a
-        ids[np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = b + np.uint32(OF_B)
-        packed, cuts = ids.tobytes(), (4 * (a_cuts + b_cuts)).tolist()
-        try:
-            groups, links = zip(*[self[packed[i:j]] for i, j in zip(cuts, cuts[1:])])
-        except Differs:
+        a, b, whole = self.a.encode_ordinary(f" {text}"), self.b.encode(text), f" {text}".encode()
+        if self.a.decode_bytes(a) != whole or b"".join(map(self.b_pieces.__getitem__, b)) != whole:
             return nothing
-        return len(a), len(b), n_groups, ";".join(groups), np.sort(np.frombuffer(b"".join(links), self.code)).tobytes()
+        a, b = np.array(a), np.array(b)
+        # Bit 1 where a token of A ends, bit 2 where one of B does: a link lasts until the next end of either.
+        ends = np.zeros(len(whole) + 1, np.uint8)
+        ends[np.cumsum(self.sizes[0][a])] = 1
+        ends[np.cumsum(self.sizes[1][b])] += 2
+        ends = ends[ends > 0]
+        a_ends, b_ends = ends & 1, ends >> 1
+        a_at, b_at = np.cumsum(a_ends, dtype=np.int64) - a_ends, np.cumsum(b_ends, dtype=np.int64) - b_ends
+        links = (a[a_at] * len(self.b_pieces) + b[b_at]).astype(self.code)
+        both = ends == 3
+        a_cuts, b_cuts = np.append(0, a_at[both] + 1), np.append(0, b_at[both] + 1)
+        groups = self._groups(a, b, a_cuts, b_cuts)
+        return len(a), len(b), len(a_cuts) - 1, groups, np.sort(links).tobytes()
+
+    def _groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
+        """The groups between the cuts as text: in each, the ids of A before those of B."""
+        written = np.empty(len(a) + len(b), "<u8")
+        written[np.arange(len(a)) + np.repeat(b_cuts[:-1], np.diff(a_cuts))] = self.written[a]
+        written[np.arange(len(b)) + np.repeat(a_cuts[1:], np.diff(b_cuts))] = self.written[b]
+        # The first byte of each is its comma.
+        written[a_cuts[:-1] + b_cuts[:-1]] += np.uint64(ord(";") - ord(","))
+        written[a_cuts[1:] + b_cuts[:-1]] += np.uint64(ord("|") - ord(","))
+        return written.tobytes().translate(None, b"\0")[1:].decode()
 
 
 def code_type(a_size: int, b_size: int) -> str:
@@ -139,8 +107,8 @@ def code_type(a_size: int, b_size: int) -> str:
 
 
 @lru_cache(maxsize=1)
-def _windows(tokenizer_json: bytes, model: bytes) -> Windows:
-    return Windows(tokenizer_json, model)
+def _aligner(tokenizer_json: bytes, model: bytes) -> Aligner:
+    return Aligner(tokenizer_json, model)
 
 
 def aligned_tokens(docs: DataFrame, tokenizer_json: bytes, model: bytes, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,11 +124,11 @@ def aligned_tokens(docs: DataFrame, tokenizer_json: bytes, model: bytes, *, id_c
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer_json, model))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _windows(*shared.value)
+        aligner = _aligner(*shared.value)
         for batch in batches:
             done, size, start = [], 0, 0
             for end, text in enumerate(batch.column(2), 1):
-                done.append(windows.align(text.as_py() or ""))
+                done.append(aligner.align(text.as_py() or ""))
                 size += len(done[-1][3]) + len(done[-1][4])
                 if size > HANDED_BACK or end == len(batch):
                     kinds = [pa.int64()] * 3 + [pa.string(), pa.binary()]
@@ -258,8 +226,8 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
         with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as file:
             files.append(file.read())
-    windows, folder = _windows(*files), work_dir(spark, "document_alignments")
-    b_size, kind = len(windows.b_pieces), windows.code
+    aligner, folder = _aligner(*files), work_dir(spark, "document_alignments")
+    b_size, kind = len(aligner.b_pieces), aligner.code
     found = aligned_tokens(spark.read.parquet(f"{data_dir}/documents.parquet"), *files)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     found.select("row", "doc_id", "n_a", "n_b", "n_groups", digest, "links").write.parquet(f"{folder}/aligned")

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import time
 from collections import Counter, defaultdict
 from itertools import accumulate
+from pathlib import Path
 
 import sentencepiece
 import tokenizers
 
-from reelkit.llm.token_alignment import document_alignments
+from reelkit.llm.token_alignment import Aligner, document_alignments
 
 #: Made up for the test: nothing, white space, other scripts, a character that the model reads as a space, special tokens.
 ODD = [None, "", " ", "a  b", "\n\n x", "naïve 日本語です 🙂🙂", "a▁b", "<|endoftext|> <s> <0x41>", "it's " * 3000, "ab" * 400, "\x00 é"]
@@ -73,3 +76,18 @@ def test_documents_equal_plain_alignment(spark, sf0001, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert document_alignments(spark, str(tmp_path)).collect() == []
+
+
+def test_aligning_costs_little_beside_encoding():
+    folder, rng = Path(os.environ["TOKENIZER_DIR"]), random.Random(3)
+    files = [(folder / name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligner = Aligner(*files)
+    # Made up for the test: words that hardly ever come twice.
+    texts = [" ".join("".join(rng.choices("aeionrstl", k=8)) for _ in range(2000)) for _ in range(40)]
+    began = time.process_time()
+    for text in texts:
+        aligner.a.encode_ordinary(text), aligner.b.encode(text)
+    encoded = time.process_time()
+    for text in texts:
+        aligner.align(text)
+    assert time.process_time() - encoded < 3 * (encoded - began)
