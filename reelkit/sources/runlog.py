@@ -17,6 +17,9 @@ from pyspark.sql.utils import AnalysisException
 from reelkit.sources.tables import is_missing_path
 
 RUN_KEY = ("experiment_id", "run")
+#: Each folder of a log holds so many experiment ids.  Every read and append lists all folders on the driver.
+EXPERIMENTS_A_FOLDER = 1000
+FOLDER = "experiments"
 
 _METRIC_ARRAYS = (
     "validation_acc",
@@ -99,8 +102,12 @@ def importance_entries(df: DataFrame, *keep: str) -> DataFrame:
 
 
 def write_run_log(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write run records as JSON lines (one record per line), one folder per experiment."""
-    df.write.mode(mode).partitionBy("experiment_id").json(path)
+    """Write run records as JSON lines (one record per line), in folders of neighbouring experiments."""
+    df.withColumn(FOLDER, _folder(F.col("experiment_id"))).write.mode(mode).partitionBy(FOLDER).json(path)
+
+
+def _folder(experiment: Column) -> Column:
+    return F.floor(experiment / EXPERIMENTS_A_FOLDER).cast("bigint")
 
 
 def read_run_log(
@@ -109,16 +116,19 @@ def read_run_log(
     """Read a run log with an explicit nested schema.
 
     ``multi_line`` reads the single-document layout: one JSON array of records,
-    possibly indented.  The default reads one record per line, which splits.  A filter on
-    ``experiment_id`` reads only the folders of those experiments.
+    possibly indented.  The default reads one record per line, which splits.
     """
     return spark.read.schema(schema).option("multiLine", multi_line).json(path).select(*schema.names)
 
 
 def _existing_keys(spark: SparkSession, path: str, schema: T.StructType, first: int, last: int) -> DataFrame | None:
     """Keys of the log's runs whose experiment lies between two."""
+    keys = T.StructType([schema[name] for name in RUN_KEY])
     try:
-        return read_run_log(spark, path, schema=schema).where(F.col("experiment_id").between(first, last)).select(*RUN_KEY).distinct()
+        log = spark.read.schema(keys).json(path)
+        if FOLDER in log.columns:  # a log without records has no folders
+            log = log.where(F.col(FOLDER).between(_folder(F.lit(first)), _folder(F.lit(last))))
+        return log.where(F.col("experiment_id").between(first, last)).select(*RUN_KEY).distinct()
     except AnalysisException as error:
         if not is_missing_path(error):
             raise
@@ -132,7 +142,7 @@ def append_runs(spark: SparkSession, records: DataFrame, path: str, *, schema: T
     partly or wholly written before a restart are filtered out against the keys
     already in the folder, and repeats inside the batch collapse to one, so the log
     never holds a run twice and never loses one.  Spark's file commit makes each
-    append all-or-nothing.  Only the folders of experiments in the batch's range are read.
+    append all-or-nothing.  Only folders that hold experiments in the batch's range are read.
     Returns the number of records written.
     """
     schema = schema or records.schema
@@ -141,7 +151,7 @@ def append_runs(spark: SparkSession, records: DataFrame, path: str, *, schema: T
     existing = None if first is None else _existing_keys(spark, path, schema, first, last)
     if existing is not None:
         batch = batch.join(existing, list(RUN_KEY), "left_anti")
-    batch = batch.select(*schema.names).repartition("experiment_id").persist()
+    batch = batch.select(*schema.names).repartition(_folder(F.col("experiment_id"))).persist()
     try:
         written = batch.count()
         if written:

@@ -113,7 +113,9 @@ def test_an_append_adds_only_new_runs(spark, tmp_path):
     assert append_runs(spark, made((1, 0), (1, 1), (2, 0)), log) == 3
     assert append_runs(spark, made((2, 0), (2, 1), (2, 1), (3, 0)), log) == 2
     assert sorted((r.experiment_id, r.run) for r in read_run_log(spark, log).collect()) == [(1, 0), (1, 1), (2, 0), (2, 1), (3, 0)]
-    assert sorted(p.name for p in (tmp_path / "log").glob("exp*")) == ["experiment_id=1", "experiment_id=2", "experiment_id=3"]
+    assert sorted(p.name for p in (tmp_path / "log").glob("exp*")) == ["experiments=0"]
+    assert append_runs(spark, made((999, 0), (1000, 0), (3, 0)), log) == 2
+    assert sorted(p.name for p in (tmp_path / "log").glob("exp*")) == ["experiments=0", "experiments=1"]
 
 
 def test_a_name_listed_twice_keeps_its_last_value(spark):
