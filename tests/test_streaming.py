@@ -103,3 +103,19 @@ def test_stream_state_lies_on_disk_and_the_session_keeps_its_settings(spark, sma
     saved = {p.suffix for p in (tmp_path / "ckpt/state/0/0").iterdir()}
     assert saved & {".changelog", ".zip"} and ".delta" not in saved
     assert all(spark.conf.get(name, None) is None for name in jobs.STATE_SETTINGS)
+
+
+def test_a_stream_keeps_few_state_parts_however_many_shuffle_partitions(spark, small, tmp_path):
+    _, ratings, _ = small
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        _arrive(ratings, src, 1)
+        jobs.update_movie_rating_stats(spark, src, out, ckpt)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [p for p in (tmp_path / "ckpt" / "state" / "0").iterdir() if p.name.isdigit()]
+    assert len(parts) == max(24, 3 * spark.sparkContext.defaultParallelism)
+    assert_same(spark_rows(jobs.movie_rating_stats(spark, out).select("movie_id", "ratings")), spark_rows(lb.movie_mean_rating(ratings).select("movie_id", "ratings")))
