@@ -169,3 +169,12 @@ def test_movies_and_their_places_are_never_broadcast(spark, sf0001, tmp_path, ca
     prepared.release()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_a_fit_plans_a_plain_scan_of_the_written_vectors(spark, sf0001, tmp_path, capsys):
+    prepared = md.prepare_runs(spark, sf0001, md.ExperimentOptions(runs=2), [0, 1], str(tmp_path / "runs"))
+    prepared.of_run(1).explain()
+    plan = capsys.readouterr().out
+    assert "FileScan parquet" in plan and "Join" not in plan and "AdaptiveSparkPlan" not in plan
+    assert prepared.of_run(1).count() == prepared.table.count()
+    prepared.release()
